@@ -10,11 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from kickstat.schema import SCHEMAS
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "kickstat") -> SparkSession:
+def build_session(
+    master: str = "local[*]", shuffle_partitions: int = 8, app: str = "kickstat", driver_memory: str = "16g"
+) -> SparkSession:
     """A session with adaptive execution on; for scripts and tests."""
     spark = (
         SparkSession.builder.master(master)
         .appName(app)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
