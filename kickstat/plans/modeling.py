@@ -237,3 +237,16 @@ def model_search_job(spark: SparkSession, data_dir: str, n_trials: int = 50) ->
     scored = model.predict(designed.where(F.col("split") == "holdout"), designed=True)
     holdout_mae = goal_metrics(scored, PRED_PAIRS).select(F.col("mae").alias("holdout_mae"))
     return board.join(F.broadcast(holdout_mae.withColumn("family", F.lit(winner["family"]))), "family", "left")
+
+
+def neural_goals_fit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout predictions of a two-hidden-layer network trained with early stopping."""
+    from kickstat.models.goals import add_validation_tail, scaled_design
+    from kickstat.models.neural import fit_network
+
+    rows = split_model_table(spark, data_dir)
+    train = F.col("split") == "train"
+    designed, _ = scaled_design(rows, train)
+    designed = materialize(add_validation_tail(designed, train), "nn_design")
+    model = fit_network(designed.where(train))
+    return model.predict(designed.where(F.col("split") == "holdout"))
