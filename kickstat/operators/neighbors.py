@@ -35,6 +35,9 @@ from kickstat.session import fresh_path
 
 COARSE_CELLS = 32
 TARGET_FACTOR = 1.5
+# The one-round approximate search starts wider and keeps every candidate of
+# the cells it visits, so most true neighbours are among them.
+APPROX_TARGET_FACTOR = 3.0
 GROWTH = 1.6
 
 
@@ -72,8 +75,8 @@ def _coarse_index(col: str, origin: float, size: float) -> F.Column:
     return F.least(F.greatest(idx, F.lit(0)), F.lit(COARSE_CELLS - 1))
 
 
-def starting_radius(fixtures: DataFrame, history: DataFrame, b: dict, k: int) -> DataFrame:
-    """Add ``r``: a radius expected to hold about TARGET_FACTOR * k earlier points."""
+def starting_radius(fixtures: DataFrame, history: DataFrame, b: dict, k: int, factor: float = TARGET_FACTOR) -> DataFrame:
+    """Add ``r``: a radius expected to hold about ``factor * k`` earlier points."""
     size = b["span"] / COARSE_CELLS
     coarse = history.groupBy(
         _coarse_index("x", b["x0"], size).alias("gx"), _coarse_index("y", b["y0"], size).alias("gy")
@@ -83,7 +86,7 @@ def starting_radius(fixtures: DataFrame, history: DataFrame, b: dict, k: int) ->
     global_density = b["n"] / (b["span"] * b["span"])
     density = F.greatest(F.coalesce(F.col("cell_n"), F.lit(0)) / F.lit(size * size), F.lit(global_density * 0.25))
     share = F.col("n_before") / F.lit(float(b["n"]))
-    r = F.sqrt(F.lit(TARGET_FACTOR * k / math.pi) / (density * share))
+    r = F.sqrt(F.lit(factor * k / math.pi) / (density * share))
     return f.withColumn("r", F.least(r, F.lit(b["diag"]))).drop("gx", "gy", "cell_n")
 
 
@@ -93,7 +96,7 @@ def _level_for(r: F.Column, base: float) -> F.Column:
     return F.greatest(lvl, F.lit(0))
 
 
-def _search_round(pending: DataFrame, history: DataFrame, base: float, k: int, b: dict) -> DataFrame:
+def _search_round(pending: DataFrame, history: DataFrame, base: float, k: int, b: dict, in_circle: bool = True) -> DataFrame:
     """Ranked candidate pairs within each pending fixture's radius."""
     f = pending.withColumn("level", _level_for(F.col("r"), base))
     f = f.withColumn("cell", F.lit(base) * F.pow(F.lit(2.0), F.col("level").cast("double")))
@@ -124,7 +127,9 @@ def _search_round(pending: DataFrame, history: DataFrame, base: float, k: int, b
     pairs = cells.join(hist_cells, ["level", "cx", "cy"]).where(F.col("h_date") < F.col("as_of"))
     dx = F.col("x") - F.col("hx")
     dy = F.col("y") - F.col("hy")
-    pairs = pairs.withColumn("distance", F.sqrt(dx * dx + dy * dy)).where(F.col("distance") <= F.col("r"))
+    pairs = pairs.withColumn("distance", F.sqrt(dx * dx + dy * dy))
+    if in_circle:
+        pairs = pairs.where(F.col("distance") <= F.col("r"))
     by_fixture = Window.partitionBy("match_id")
     ordered = by_fixture.orderBy("distance", "neighbor_id")
     return pairs.select(
@@ -154,7 +159,8 @@ def nearest_earlier(
     if b["n"] < k:
         return spark.createDataFrame([], "match_id long, neighbor_id long, rank int, distance double")
     base = b["diag"] / 4096.0
-    pending = starting_radius(gated, history, b, k).select("match_id", "as_of", "x", "y", "r")
+    factor = TARGET_FACTOR if exact else APPROX_TARGET_FACTOR
+    pending = starting_radius(gated, history, b, k, factor).select("match_id", "as_of", "x", "y", "r")
     pending_path = fresh_path(spark, "knn_pending")
     pending.write.parquet(pending_path)
     pending = spark.read.parquet(pending_path)
@@ -162,7 +168,7 @@ def nearest_earlier(
     for _ in range(max_rounds):
         if pending.isEmpty():
             break
-        ranked = _search_round(pending, history, base, k, b)
+        ranked = _search_round(pending, history, base, k, b, in_circle=exact)
         if exact:
             done_rows = ranked.where((F.col("found") >= k) & (F.col("rank") <= k))
         else:
