@@ -83,16 +83,7 @@ def model_roundtrip_job(spark: SparkSession, data_dir: str, name: str = "forest_
 def tree_feature_importance_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Built-in importances of a 100-tree forest and a boosted model per target (random split, z-scored)."""
     rows = materialize(random_split(model_table(spark, data_dir)), "model_random_split")
-    train = F.col("split") == "train"
-    out = []
-    forest, _ = fit_goal_model(rows, train, "forest", {"num_trees": 100}, scaling="standard")
-    boosted, _ = fit_goal_model(rows, train, "boosted", {"max_rounds": 60}, scaling="standard")
-    for label, gm in (("random_forest", forest), ("boosted", boosted)):
-        for t in TARGETS:
-            imp = gm.models[t].featureImportances.toArray()
-            total = float(imp.sum()) or 1.0
-            out += [(label, t, f, float(v) / total) for f, v in zip(MODEL_FEATURES, imp)]
-    return spark.createDataFrame(out, "model string, target string, feature string, importance double")
+    return feature_importances(rows, F.col("split") == "train")
 
 
 def loss_change_importance_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -250,3 +241,52 @@ def neural_goals_fit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     designed = materialize(add_validation_tail(designed, train), "nn_design")
     model = fit_network(designed.where(train))
     return model.predict(designed.where(F.col("split") == "holdout"))
+
+
+def feature_importances(rows: DataFrame, train: F.Column) -> DataFrame:
+    """Built-in importances of a 100-tree forest and a boosted model per target, z-scored features."""
+    spark = rows.sparkSession
+    forest, _ = fit_goal_model(rows, train, "forest", {"num_trees": 100}, scaling="standard")
+    boosted, _ = fit_goal_model(rows, train, "boosted", {"max_rounds": 60}, scaling="standard")
+    out = []
+    for label, gm in (("random_forest", forest), ("boosted", boosted)):
+        for t in TARGETS:
+            imp = gm.models[t].featureImportances.toArray()
+            total = float(imp.sum()) or 1.0
+            out += [(label, t, f, float(v) / total) for f, v in zip(MODEL_FEATURES, imp)]
+    return spark.createDataFrame(out, "model string, target string, feature string, importance double")
+
+
+def profiling_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Whole profiling job on one model table: flag and drop three-sigma outliers, audit the
+    kept rows, correlate features with goals, pick straightening transforms and rank feature
+    importance.  Each table is written under ``out_dir``; returns (report, path, rows)."""
+    from kickstat.operators import stats as S
+    from kickstat.schema import MODEL_COLUMNS
+
+    out_dir = out_dir or fresh_path(spark, "profiling_report")
+    model = model_table(spark, data_dir)
+    flags = S.sigma_outlier_flags(model, MODEL_COLUMNS)
+    kept = materialize(model.join(flags.where(F.col("kept")).select("match_id"), "match_id", "left_semi"), "profile_rows")
+    long = S.long_values(kept, MODEL_COLUMNS)
+    reports = {
+        "outlier_flags": flags,
+        "missing_values": S.missing_audit(kept.select(*MODEL_FEATURES), "kept"),
+        "sigma_bounds": S.sigma_bounds(long),
+        "pearson": S.pearson_matrix(kept, MODEL_COLUMNS),
+        "kendall": S.kendall_tau_b(kept, MODEL_FEATURES, TARGETS),
+        "spearman": S.spearman_rho(kept, MODEL_FEATURES, TARGETS),
+        "variance": S.feature_variance(long),
+        "straighten": S.straighten(long),
+        "importance": feature_importances(random_split(kept), F.col("split") == "train"),
+    }
+    index = []
+    for name, df in reports.items():
+        path = f"{out_dir}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        index.append((name, path, spark.read.parquet(path).count()))
+    return spark.createDataFrame(index, "report string, path string, rows long")
+
+
+def profiling_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling_report(spark, data_dir)
