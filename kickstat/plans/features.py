@@ -196,10 +196,9 @@ def matchday_features(
     requests = H.fixture_requests(matches, start, end)
     teams = requests.select("as_of", "team").distinct()
     measures = H.form_measures(matches, exclude)
-    windows = H.team_windows(matches, n_matches, min_matches, requests=requests)
+    windows = materialize(H.team_windows(matches, n_matches, min_matches, requests=requests), "team_windows")
     form = H.pooled_team_form(matches, windows, teams, measures, decay)
-    luck_windows = H.team_windows(matches, LUCK_WINDOW, min_matches, requests=requests)
-    luck = H.team_luck(matches, luck_windows, teams)
+    luck = H.team_luck(matches, luck_windows_from(windows, matches, requests, n_matches, min_matches), teams)
     league = H.league_averages(matches, start, end)
     fixtures_knn, history_knn = knn_inputs(matches, start, end)
     similar = similar_means(nearest_earlier(fixtures_knn, history_knn, k=k), matches)
@@ -221,6 +220,14 @@ def matchday_features(
     return out.drop(*helper)
 
 
+def luck_windows_from(windows: DataFrame, matches: DataFrame, requests: DataFrame, n_matches: int, min_matches: int) -> DataFrame:
+    """The last-10 windows.  With the same gate and a longer main window they are the main
+    window's ranks 1..10: both exist exactly when more than ``min_matches`` matches precede."""
+    if LUCK_WINDOW <= n_matches and min_matches < LUCK_WINDOW:
+        return windows.where(F.col("rank") <= LUCK_WINDOW)
+    return H.team_windows(matches, LUCK_WINDOW, min_matches, requests=requests)
+
+
 def feature_backfill(matches: DataFrame, **kwargs) -> DataFrame:
     return matchday_features(matches, **kwargs)
 

@@ -290,3 +290,24 @@ def profiling_report(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def profiling_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling_report(spark, data_dir)
+
+
+def fold_returns(bets: DataFrame, folds: DataFrame, n_folds: int = 6) -> DataFrame:
+    """Per fold the summed returns of both markets, and a fold-null row with the mean of the fold sums."""
+    per_fold = bets.join(folds, "match_id").groupBy("fold").agg(
+        F.sum("bet_return").alias("return_1x2"), F.sum("bet_return_over").alias("return_ou")
+    )
+    mean = per_fold.agg(F.avg("return_1x2").alias("return_1x2"), F.avg("return_ou").alias("return_ou"))
+    return per_fold.select(F.col("fold").cast("int"), "return_1x2", "return_ou").unionByName(
+        mean.select(F.lit(None).cast("int").alias("fold"), "return_1x2", "return_ou")
+    )
+
+
+def backtest_returns_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Betting the feed's own forecasts on the model table's training rows, summed per contiguous fold."""
+    from kickstat.plans.features import saved_match_table
+    from kickstat.plans.reports import feed_backtest
+
+    folds = split_model_table(spark, data_dir).where(F.col("split") == "train").select("match_id", "fold")
+    bets = feed_backtest(saved_match_table(spark, data_dir)).select("match_id", "bet_return", "bet_return_over")
+    return fold_returns(bets, folds)

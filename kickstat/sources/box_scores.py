@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kickstat.functions.dates import parse_feed_date
 from kickstat.schema import (
@@ -111,8 +112,17 @@ def write_results_table(results: DataFrame, path: str, mode: str = "overwrite")
     results.write.mode(mode).partitionBy("season_code").parquet(path)
 
 
+RESULTS_TABLE_SCHEMA = T.StructType(
+    [T.StructField("file_id", T.LongType()), T.StructField("div", T.StringType()), T.StructField("date", T.DateType())]
+    + [T.StructField(c, T.StringType()) for c in ("home_team", "away_team", "ftr")]
+    + [T.StructField(c, T.DoubleType()) for c in COUNT_COLUMNS + PRICE_COLUMNS]
+    + [T.StructField("season_code", T.StringType())]
+)
+
+
 def read_results_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*RESULT_COLUMNS)
+    """Read the season-partitioned table; the declared schema keeps season codes as text."""
+    return spark.read.schema(RESULTS_TABLE_SCHEMA).parquet(path).select(*RESULT_COLUMNS)
 
 
 def ingest_box_scores(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:

@@ -17,6 +17,7 @@ from kickstat.functions.probability import (
 
 
 def test_feed_dates(spark):
+    # The malformed and impossible date texts here are made up for the test.
     cases = {
         "13/08/16": dt.date(2016, 8, 13),
         "13.08.16": dt.date(2016, 8, 13),

@@ -98,3 +98,19 @@ def test_valid_history_roles(spark):
     roles = {r.match_id: r.role for r in H.valid_history(m, d(5)).collect()}
     assert roles == {2: "fixture"}
     assert math.isfinite(1.0)
+
+
+def test_last_ten_windows_are_ranks_of_longer_window(spark):
+    rng = random.Random(11)
+    teams = [f"T{i}" for i in range(6)]
+    rows, mid = [], 0
+    for day in range(50):
+        a, b, c, e = rng.sample(teams, 4)
+        for x, y in ((a, b), (c, e)):
+            mid += 1
+            rows.append((mid, d(day), x, y, 1.0, 1.0))
+    m = matches(spark, rows)
+    req = H.fixture_requests(m, d(0), d(49))
+    ten = {tuple(r) for r in H.team_windows(m, 10, 8, requests=req).collect()}
+    forty = {tuple(r) for r in H.team_windows(m, 40, 8, requests=req).where(F.col("rank") <= 10).collect()}
+    assert ten == forty and ten
