@@ -45,18 +45,21 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
     Taken from ``spark.checkpoint.dir`` (which a cluster points at shared
-    storage).  Only when it is unset, as in a local test, a fresh local
-    folder is made and registered.
+    storage) or from a checkpoint folder already set on the context.  Only
+    when neither is set, as in a local test, a fresh local folder is made and
+    registered as the checkpoint folder.
     """
+    sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
-    if not configured:
-        configured = tempfile.mkdtemp(prefix="kickstat-")
-        spark.conf.set("spark.checkpoint.dir", configured)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(configured)
-    return configured.rstrip("/")
+    if configured:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(configured)
+        return configured.rstrip("/")
+    existing = sc.getCheckpointDir()
+    if existing:
+        return existing.rstrip("/")
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="kickstat-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def fresh_path(spark: SparkSession, name: str) -> str:
