@@ -90,3 +90,27 @@ def alias_coverage_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     teams = raw.select(F.explode(F.array("team1", "team2")).alias("team")).distinct()
     unmatched = mapped.join(teams, mapped["mapped_name"] == teams["team"], "left_anti")
     return unmatched.select("box_name", "mapped_name", F.col("n_rows").cast("long"))
+
+
+def materialize_matches(spark: SparkSession, data_dir: str, table_path: str, as_of: str = "2021-03-01") -> DataFrame:
+    """The saved match table at ``table_path``, rebuilt and saved again when it is missing
+    or when the feeds are stale on ``as_of`` (see ``staleness``)."""
+    from pyspark.errors import AnalysisException
+
+    from kickstat.sources.freshness import feed_last_valid_dates, staleness
+
+    try:
+        saved = spark.read.parquet(table_path)
+    except AnalysisException:
+        saved = None
+    stale = bool(staleness(feed_last_valid_dates(spark, data_dir), as_of).first()["stale"])
+    if saved is not None and not stale:
+        return saved
+    load_match_table(spark, data_dir).write.mode("overwrite").parquet(table_path)
+    return spark.read.parquet(table_path)
+
+
+def materialize_matches_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from kickstat.session import fresh_path
+
+    return materialize_matches(spark, data_dir, fresh_path(spark, "saved_matches"))

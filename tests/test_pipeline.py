@@ -48,3 +48,22 @@ def test_history_features_ignore_future_matches(spark, small_dir):
     a = features.matchday_features(m, start=as_of, end=as_of, k=20).select("match_id", "xg1_home", "xg2_away")
     b = features.matchday_features(changed, start=as_of, end=as_of, k=20).select("match_id", "xg1_home", "xg2_away")
     assert sorted(a.collect()) == sorted(b.collect())
+
+
+def test_saved_match_table_is_reused_while_fresh(spark, small_dir):
+    from kickstat.session import fresh_path
+
+    import datetime as dt
+
+    from kickstat.sources.freshness import feed_last_valid_dates
+
+    last = min(r.last_valid_date for r in feed_last_valid_dates(spark, small_dir).collect())
+    fresh = str(last + dt.timedelta(days=3))
+    path = fresh_path(spark, "saved_matches_test")
+    first = match_table.materialize_matches(spark, small_dir, path, as_of=fresh)
+    n = first.count()
+    again = match_table.materialize_matches(spark, small_dir, path, as_of=fresh)
+    assert again.count() == n
+    assert again.inputFiles() == first.inputFiles()
+    rebuilt = match_table.materialize_matches(spark, small_dir, path, as_of="2030-01-01")
+    assert rebuilt.count() == n
