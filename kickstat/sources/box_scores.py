@@ -169,3 +169,13 @@ def refresh_latest_season_job(spark: SparkSession, data_dir: str, cutoff: str =
     table_path = fresh_path(spark, "results")
     write_results_table(conformed_results(box_scores, landed_by_cutoff), table_path)
     return refresh_latest_season(spark, box_scores, box_files, table_path)
+
+
+def normalize_dates(box_scores: DataFrame) -> DataFrame:
+    """(date_text, date) for every distinct non-null date text of the results feed."""
+    texts = box_scores.select(F.col("date").alias("date_text")).where(F.col("date_text").isNotNull()).distinct()
+    return texts.withColumn("date", parse_feed_date(F.col("date_text")))
+
+
+def normalize_dates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return normalize_dates(read_table(spark, data_dir, "box_scores"))

@@ -173,3 +173,34 @@ def test_totals_outcome_nulls_are_under(spark):
     df = spark.createDataFrame([(2.0, 1.0), (None, 3.0), (1.0, 1.0)], "score1 double, score2 double")
     got = [r.o for r in df.select(B.totals_outcome(F.col("score1"), F.col("score2")).alias("o")).collect()]
     assert got == ["Over", "Under", "Under"]
+
+
+def _strptime_rule(text):
+    import re
+
+    m = re.search("[./-]", text)
+    if not m:
+        return None
+    sep, first = m[0], re.split("[./-]", text)[0]
+    if len(first) == 2 and len(text) == 8:
+        fmt = f"%d{sep}%m{sep}%y"
+    elif len(first) == 4 and len(text) == 10:
+        fmt = f"%Y{sep}%m{sep}%d"
+    else:
+        fmt = f"%d{sep}%m{sep}%Y"
+    try:
+        return dt.datetime.strptime(text, fmt).date()
+    except ValueError:
+        return None
+
+
+def test_feed_dates_agree_with_strptime_on_real_texts(spark):
+    import os
+
+    from conftest import data_root
+    from kickstat.sources.box_scores import normalize_dates
+    from kickstat.session import read_table
+
+    rows = normalize_dates(read_table(spark, os.path.join(data_root(), "sf0.01"), "box_scores")).collect()
+    assert rows
+    assert [r.date_text for r in rows if r.date != _strptime_rule(r.date_text)] == []
