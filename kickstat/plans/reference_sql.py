@@ -80,7 +80,36 @@ amap AS (SELECT replace, arg_max(replace_with, line_no) AS replace_with FROM tea
 SELECT box_name, coalesce(replace_with, box_name) AS team FROM names LEFT JOIN amap ON amap.replace = names.box_name
 """
 
+# Poisson score grid 0..10 each side from the projected goals, not renormalised.
+GRID_CTE = CURRENT_RATINGS_CTE + """,
+rates AS (SELECT match_id, proj_score1 AS r1, proj_score2 AS r2 FROM cur
+          WHERE proj_score1 IS NOT NULL AND proj_score2 IS NOT NULL),
+goals AS (SELECT range AS k FROM range(0, 11)),
+cells AS (
+    SELECT match_id, h.k AS h, a.k AS a,
+           (exp(-r1) * pow(r1, h.k) / CAST(factorial(CAST(h.k AS INTEGER)) AS DOUBLE)) * (exp(-r2) * pow(r2, a.k) / CAST(factorial(CAST(a.k AS INTEGER)) AS DOUBLE)) AS p
+    FROM rates, goals AS h, goals AS a
+)
+"""
+
+OUTCOME_PROBABILITIES_SQL = GRID_CTE + """
+SELECT match_id,
+       sum(CASE WHEN h > a THEN p ELSE 0 END) AS homewin,
+       sum(CASE WHEN h = a THEN p ELSE 0 END) AS draw,
+       sum(CASE WHEN h < a THEN p ELSE 0 END) AS awaywin
+FROM cells GROUP BY match_id
+"""
+
+OVER_UNDER_PROBABILITIES_SQL = GRID_CTE + """
+SELECT match_id,
+       sum(CASE WHEN h + a > 2.5 THEN p ELSE 0 END) AS "over",
+       sum(CASE WHEN h + a < 2.5 THEN p ELSE 0 END) AS under
+FROM cells GROUP BY match_id
+"""
+
 REFERENCE_SQL = {
+    "outcome_probabilities": OUTCOME_PROBABILITIES_SQL,
+    "over_under_probabilities": OVER_UNDER_PROBABILITIES_SQL,
     "blended_xg": BLENDED_XG_SQL,
     "totals_outcome": TOTALS_OUTCOME_SQL,
     "goals_long": GOALS_LONG_SQL,
