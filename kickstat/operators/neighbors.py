@@ -8,7 +8,7 @@ grid equi-join with a per-fixture radius:
 
 * a coarse grid of history counts (a fixed 32 x 32 table) and the share of
   history that precedes each date give every fixture a local density, from
-  which a starting radius ``R`` is chosen to hold about ``1.5 k`` points;
+  which a starting radius ``R`` is chosen to hold about ``2 k`` points;
 * history points are bucketed into square cells at power-of-two sizes; each
   fixture picks the level whose cell is between ``R/4`` and ``R/2`` and
   equi-joins the cells that its ``2R`` square touches;
@@ -34,11 +34,11 @@ from pyspark.sql import functions as F
 from kickstat.session import fresh_path
 
 COARSE_CELLS = 32
-TARGET_FACTOR = 1.5
+TARGET_FACTOR = 2.0
 # The one-round approximate search starts wider and keeps every candidate of
 # the cells it visits, so most true neighbours are among them.
 APPROX_TARGET_FACTOR = 3.0
-GROWTH = 1.6
+GROWTH = 2.0
 
 
 def history_before_counts(history: DataFrame, fixtures: DataFrame) -> DataFrame:
