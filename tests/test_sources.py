@@ -86,3 +86,18 @@ def test_last_valid_date(spark):
         "date date, a double, b double",
     )
     assert freshness.last_valid_date(df, ["date"]).first()[0] == dt.date(2020, 1, 2)
+
+
+def test_csv_feed_round_trip_with_missing_column_and_bad_value(spark, tmp_path):
+    from kickstat.sources.csv_feed import read_feed_csv, write_feed_csv
+
+    schema = RATINGS_SCHEMA
+    path = str(tmp_path / "feed")
+    # Made-up feed rows: one has a non-numeric rating on purpose.
+    src = spark.createDataFrame([(1, "2020-01-05", "A", "B", "55.5"), (2, "2020-01-06", "C", "D", "n/a")],
+                                "match_id long, date string, team1 string, team2 string, spi1 string")
+    write_feed_csv(src, path)
+    got = {r.match_id: r for r in read_feed_csv(spark, path, schema).collect()}
+    assert got[1].spi1 == 55.5 and got[2].spi1 is None
+    assert got[1].score1 is None and got[1].date == "2020-01-05"
+    assert got[1].source_file.endswith(".csv")
