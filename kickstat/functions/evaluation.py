@@ -23,9 +23,12 @@ def clip_rate(col: Column, floor: float = 1e-4) -> Column:
     return F.when(col < floor, F.lit(floor)).otherwise(col)
 
 
-def goal_metrics(df: DataFrame, pairs: list[tuple[str, str]], group: list[str] | None = None) -> DataFrame:
-    """n, mse, mae, rmse and deviance averaged over the (actual, predicted) pairs."""
-    aggs = [F.count(F.lit(1)).alias("n")]
+def goal_metrics(df: DataFrame, pairs: list[tuple[str, str]], group: list[str] | None = None,
+                 extra: dict[str, Column] | None = None) -> DataFrame:
+    """n, mse, mae, rmse and deviance averaged over the (actual, predicted) pairs, plus any
+    ``extra`` aggregate columns computed in the same pass."""
+    extra = extra or {}
+    aggs = [F.count(F.lit(1)).alias("n"), *[c.alias(name) for name, c in extra.items()]]
     for i, (y, p) in enumerate(pairs):
         err = F.col(y) - F.col(p)
         aggs += [
@@ -47,6 +50,7 @@ def goal_metrics(df: DataFrame, pairs: list[tuple[str, str]], group: list[str] |
     return agg.select(
         *(group or []),
         "n",
+        *extra.keys(),
         mean_of("_mse").alias("mse"),
         mean_of("_mae").alias("mae"),
         mean_of("_mse", F.sqrt).alias("rmse"),

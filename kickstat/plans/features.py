@@ -240,12 +240,9 @@ def feature_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mean_impute(df: DataFrame, cols: list[str] = ("importance1", "importance2")) -> DataFrame:
-    """Fill nulls with each column's mean over the whole table (a one-row aggregate, broadcast)."""
-    means = df.agg(*[F.avg(c).alias(f"__mean_{c}") for c in cols])
-    filled = df.crossJoin(F.broadcast(means))
-    return filled.withColumns({c: F.coalesce(F.col(c), F.col(f"__mean_{c}")) for c in cols}).drop(
-        *[f"__mean_{c}" for c in cols]
-    )
+    """Fill nulls with each column's mean over the whole table (one aggregate row, applied as constants)."""
+    means = df.agg(*[F.avg(c).alias(c) for c in cols]).first()
+    return df.withColumns({c: F.coalesce(F.col(c), F.lit(means[c]).cast("double")) for c in cols})
 
 
 def matchup_features(df: DataFrame) -> DataFrame:

@@ -95,22 +95,20 @@ def loss_change_importance_job(spark: SparkSession, data_dir: str) -> DataFrame:
         {c: F.when(F.abs(F.col(c)) == float("inf"), F.lit(None)).otherwise(F.col(c)) for c in MODEL_FEATURES}
     )
     scaled = apply_standard(finite, gm.stats, MODEL_FEATURES).na.fill(0.0, MODEL_FEATURES)
-    means = scaled.agg(*[F.avg(c).alias(f"__mean_{c}") for c in MODEL_FEATURES])
+    means = scaled.agg(*[F.avg(c).alias(c) for c in MODEL_FEATURES]).first()
     k = F.explode(F.sequence(F.lit(-1), F.lit(len(MODEL_FEATURES) - 1))).alias("k")
-    replicated = scaled.crossJoin(F.broadcast(means)).select("*", k)
+    replicated = scaled.select("*", k)
     ablated = replicated.withColumns(
-        {c: F.when(F.col("k") == i, F.col(f"__mean_{c}")).otherwise(F.col(c)) for i, c in enumerate(MODEL_FEATURES)}
+        {c: F.when(F.col("k") == i, F.lit(means[c]).cast("double")).otherwise(F.col(c)) for i, c in enumerate(MODEL_FEATURES)}
     )
     vec = assemble(ablated.select("k", *TARGETS, *MODEL_FEATURES))
     out = []
     for t in TARGETS:
         scored = gm.models[t].transform(vec)
-        loss = scored.groupBy("k").agg(F.avg((F.col(t) - F.col(f"{t}_raw")) ** 2).alias("loss"))
-        base = loss.where(F.col("k") == -1).select(F.col("loss").alias("base"))
-        names = spark.createDataFrame(list(enumerate(MODEL_FEATURES)), "k int, feature string")
-        change = loss.where(F.col("k") >= 0).crossJoin(F.broadcast(base)).join(F.broadcast(names), "k")
-        out.append(change.select(F.lit(t).alias("target"), "feature", (F.col("loss") - F.col("base")).alias("loss_change")))
-    return out[0].unionByName(out[1])
+        # One loss per ablation (37 values) reaches the driver.
+        loss = dict(scored.groupBy("k").agg(F.avg((F.col(t) - F.col(f"{t}_raw")) ** 2).alias("loss")).collect())
+        out += [(t, f, float(loss[i] - loss[-1])) for i, f in enumerate(MODEL_FEATURES)]
+    return spark.createDataFrame(out, "target string, feature string, loss_change double")
 
 
 # --- cross-validation and search ---------------------------------------------------------
@@ -119,9 +117,8 @@ def loss_change_importance_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def evaluate_fold(scored: DataFrame) -> DataFrame:
     """Metrics and bet returns of one fold's predictions (max prices, stake 5)."""
     bets = B.backtest(price_predictions(scored), stake=STAKE, odds="max")
-    m = goal_metrics(bets, PRED_PAIRS)
-    r = bets.agg(F.sum("bet_return").alias("return_1x2"), F.sum("bet_return_over").alias("return_ou"))
-    return m.crossJoin(r).select("mae", "deviance", "rmse", "mse", "return_1x2", "return_ou")
+    returns = {"return_1x2": F.sum("bet_return"), "return_ou": F.sum("bet_return_over")}
+    return goal_metrics(bets, PRED_PAIRS, extra=returns).select("mae", "deviance", "rmse", "mse", "return_1x2", "return_ou")
 
 
 def cross_validate_rows(rows: DataFrame, family: str, params: dict | None = None, folds: int = 6) -> DataFrame:

@@ -35,10 +35,7 @@ def with_splits(model: DataFrame, holdout: int = HOLDOUT_ROWS, folds: int = FOLD
     ``holdout`` rows) and ``fold`` (0..folds-1 over the training rows, contiguous; the
     first ``n_train mod folds`` folds get one extra row; null for holdout rows)."""
     indexed = with_row_index(model, ORDER)
-    total = indexed.agg(F.count(F.lit(1)).alias("_total"))
-    sized = indexed.crossJoin(F.broadcast(total)).withColumn(
-        "_n_train", F.greatest(F.col("_total") - F.lit(holdout), F.lit(0))
-    )
+    sized = indexed.withColumn("_n_train", F.lit(max(indexed.count() - holdout, 0)).cast("long"))
     base = F.floor(F.col("_n_train") / folds)
     extra = F.col("_n_train") - base * folds
     edge = extra * (base + 1)
@@ -75,14 +72,16 @@ def apply_minmax(df: DataFrame, stats: DataFrame, cols: list[str], finite: bool
     """(x - min) / (max - min), 0 when max = min; holdout values are not clipped.
 
     With ``finite``, infinite values are first mapped to the finite range's ends."""
-    joined = df.crossJoin(F.broadcast(stats))
+    row = stats.first()
     out = {}
     for c in cols:
-        lo, hi, x = F.col(f"__min_{c}"), F.col(f"__max_{c}"), F.col(c)
+        lo = F.lit(row[f"__min_{c}"]).cast("double")
+        hi = F.lit(row[f"__max_{c}"]).cast("double")
+        x = F.col(c)
         if finite:
             x = F.when(x == float("inf"), hi).when(x == float("-inf"), lo).otherwise(x)
         out[c] = F.when(hi == lo, F.lit(0.0)).otherwise(F.try_divide(x - lo, hi - lo))
-    return joined.withColumns(out).drop(*[f"__min_{c}" for c in cols], *[f"__max_{c}" for c in cols])
+    return df.withColumns(out)
 
 
 def standard_stats(df: DataFrame, cols: list[str], train: F.Column) -> DataFrame:
@@ -94,14 +93,12 @@ def standard_stats(df: DataFrame, cols: list[str], train: F.Column) -> DataFrame
 
 def apply_standard(df: DataFrame, stats: DataFrame, cols: list[str]) -> DataFrame:
     """(x - mean) / sd with the population sd, 0 when sd is 0."""
-    joined = df.crossJoin(F.broadcast(stats))
-    out = {
-        c: F.when(F.col(f"__sd_{c}") == 0, F.lit(0.0)).otherwise(
-            F.try_divide(F.col(c) - F.col(f"__mean_{c}"), F.col(f"__sd_{c}"))
-        )
-        for c in cols
-    }
-    return joined.withColumns(out).drop(*[f"__mean_{c}" for c in cols], *[f"__sd_{c}" for c in cols])
+    row = stats.first()
+    out = {}
+    for c in cols:
+        mean, sd = F.lit(row[f"__mean_{c}"]).cast("double"), F.lit(row[f"__sd_{c}"]).cast("double")
+        out[c] = F.when(sd == 0, F.lit(0.0)).otherwise(F.try_divide(F.col(c) - mean, sd))
+    return df.withColumns(out)
 
 
 def _long(df: DataFrame, cols: list[str]) -> DataFrame:
