@@ -107,7 +107,44 @@ SELECT match_id,
 FROM cells GROUP BY match_id
 """
 
+FEED_PROJECTION_METRICS_SQL = CURRENT_RATINGS_CTE + """,
+p AS (SELECT * FROM cur WHERE proj_score1 IS NOT NULL AND proj_score2 IS NOT NULL
+      AND score1 IS NOT NULL AND score2 IS NOT NULL)
+SELECT season, count(*) AS n,
+       (avg((score1 - proj_score1) ^ 2) + avg((score2 - proj_score2) ^ 2)) / 2 AS mse,
+       (avg(abs(score1 - proj_score1)) + avg(abs(score2 - proj_score2))) / 2 AS mae,
+       (sqrt(avg((score1 - proj_score1) ^ 2)) + sqrt(avg((score2 - proj_score2) ^ 2))) / 2 AS rmse,
+       (avg(2 * (CASE WHEN score1 = 0 THEN 0 ELSE score1 * ln(score1 / proj_score1) END - score1 + proj_score1))
+        + avg(2 * (CASE WHEN score2 = 0 THEN 0 ELSE score2 * ln(score2 / proj_score2) END - score2 + proj_score2))) / 2
+        AS deviance
+FROM p GROUP BY ROLLUP (season)
+"""
+
+# Goals 0..9; every cell scaled by 1 - p, diagonal cell k gains p * teta * (1 - teta)^(k - 1); p = 0.1, teta = 0.15.
+DRAW_INFLATED_PROBABILITIES_SQL = CURRENT_RATINGS_CTE + """,
+rates AS (SELECT match_id, proj_score1 AS r1, proj_score2 AS r2 FROM cur
+          WHERE proj_score1 IS NOT NULL AND proj_score2 IS NOT NULL),
+goals AS (SELECT range AS k FROM range(0, 10)),
+cells AS (
+    SELECT match_id, h.k AS h, a.k AS a,
+           0.9 * (exp(-r1) * pow(r1, h.k) / CAST(factorial(CAST(h.k AS INTEGER)) AS DOUBLE))
+               * (exp(-r2) * pow(r2, a.k) / CAST(factorial(CAST(a.k AS INTEGER)) AS DOUBLE))
+           + CASE WHEN h.k = a.k THEN 0.1 * 0.15 * pow(0.85, h.k - 1) ELSE 0 END AS p
+    FROM rates, goals AS h, goals AS a
+),
+o AS (
+    SELECT match_id,
+           sum(CASE WHEN h > a THEN p ELSE 0 END) AS homewin,
+           sum(CASE WHEN h = a THEN p ELSE 0 END) AS draw,
+           sum(CASE WHEN h < a THEN p ELSE 0 END) AS awaywin
+    FROM cells GROUP BY match_id
+)
+SELECT match_id, homewin, draw, awaywin, 3 * homewin + draw AS xpts1, 3 * awaywin + draw AS xpts2 FROM o
+"""
+
 REFERENCE_SQL = {
+    "feed_projection_metrics": FEED_PROJECTION_METRICS_SQL,
+    "draw_inflated_probabilities": DRAW_INFLATED_PROBABILITIES_SQL,
     "outcome_probabilities": OUTCOME_PROBABILITIES_SQL,
     "over_under_probabilities": OVER_UNDER_PROBABILITIES_SQL,
     "blended_xg": BLENDED_XG_SQL,
