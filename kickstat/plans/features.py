@@ -297,6 +297,7 @@ def matchday_feature_export(spark: SparkSession, data_dir: str, out_dir: str, as
     """Write one date's fixture feature rows as a single headed CSV file (no index column)."""
     rows = matchday_features(saved_match_table(spark, data_dir), start=as_of, end=as_of)
     rows = materialize(rows, "matchday_rows")
+    # One date's fixtures: a bounded set of rows, written as the single file the forecasting step reads.
     (
         rows.coalesce(1)
         .write.mode("overwrite")
