@@ -131,9 +131,15 @@ def ingest_box_scores(spark: SparkSession, data_dir: str, out_path: str | None =
     out_path = out_path or fresh_path(spark, "results")
     box_scores = read_table(spark, data_dir, "box_scores")
     box_files = read_table(spark, data_dir, "box_files")
-    write_results_table(conformed_results(box_scores, box_files), out_path)
+    # Conform once; the table and the date report both come from this copy.
+    staged_path = fresh_path(spark, "conformed_results")
+    conformed_results_with_text(box_scores, box_files).write.parquet(staged_path)
+    staged = spark.read.parquet(staged_path)
+    write_results_table(staged.select(*RESULT_COLUMNS), out_path)
     skipped_files(box_files).write.mode("overwrite").parquet(out_path + "_skipped_files")
-    unparsed_result_dates(box_scores, box_files).write.mode("overwrite").parquet(out_path + "_date_report")
+    staged.filter(F.col("date").isNull()).select("file_id", "date_text", "home_team", "away_team").write.mode(
+        "overwrite"
+    ).parquet(out_path + "_date_report")
     return read_results_table(spark, out_path)
 
 

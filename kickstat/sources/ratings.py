@@ -52,8 +52,15 @@ def ingest_ratings_feed(spark: SparkSession, data_dir: str, out_path: str | None
     and return the written table."""
     out_path = out_path or fresh_path(spark, "current_ratings")
     raw = read_table(spark, data_dir, "ratings")
-    current_ratings(raw).write.mode("overwrite").parquet(out_path)
-    unparsed_dates(raw).write.mode("overwrite").parquet(out_path + "_date_report")
+    # Reduce the pulls once; the table and the date report both come from this copy.
+    staged_path = fresh_path(spark, "latest_pulls")
+    latest_pulls(raw).write.parquet(staged_path)
+    latest = spark.read.parquet(staged_path)
+    parsed = parse_iso_date(F.col("date"))
+    latest.withColumn("date", parsed).select(*RATINGS_COLUMNS).write.mode("overwrite").parquet(out_path)
+    latest.filter(F.col("date").isNotNull() & parsed.isNull()).select(
+        "match_id", "pulled_at", F.col("date").alias("date_text")
+    ).write.mode("overwrite").parquet(out_path + "_date_report")
     return spark.read.parquet(out_path).select(*RATINGS_COLUMNS)
 
 
