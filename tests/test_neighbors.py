@@ -59,3 +59,16 @@ def test_approximate_search_recall(spark):
     fxy = {i: (x, y) for i, _d, x, y in fix}
     for (fid, hid), dist in approx.items():
         assert abs(dist - math.dist(fxy[fid], pts[hid])) < 1e-12
+
+
+def test_hot_cell_with_ties(spark):
+    base = dt.date(2020, 1, 1)
+    # A third of the history sits on one point, so many neighbours are at equal distance.
+    hist = [(i, base + dt.timedelta(days=i % 20), 10.0, 10.0) if i % 3 == 0 else
+            (i, base + dt.timedelta(days=i % 20), float(i % 37), float((7 * i) % 41)) for i in range(900)]
+    fix = [(5000 + j, base + dt.timedelta(days=21), 10.0 + (j % 3) * 0.5, 10.0) for j in range(12)]
+    h = spark.createDataFrame(hist, "match_id long, date date, x double, y double")
+    f = spark.createDataFrame(fix, "match_id long, as_of date, x double, y double")
+    got = {(r.match_id, r.neighbor_id): r.rank for r in nearest_earlier(f, h, k=50).collect()}
+    want = {key: rank for key, (rank, _d) in _brute(hist, fix, 50).items()}
+    assert got == want

@@ -102,3 +102,21 @@ def test_missing_audit_counts_infinity_apart(spark):
     df = spark.createDataFrame([(1.0, "a"), (None, None), (float("inf"), "b")], "x double, s string")
     r = S.missing_audit(df, "raw").first()
     assert (r.n_rows, r.n_columns, r.missing, r.missing_or_inf) == (3, 2, 2, 3)
+
+
+def test_row_index_splits_a_hot_key(spark):
+    from pyspark.sql import functions as F
+
+    # A third of the rows share one leading key; the trailing key keeps the order total.
+    rows = [(0 if i % 3 == 0 else i, i) for i in range(3000)]
+    df = spark.createDataFrame(rows, "k int, id long").repartition(6)
+    # Tiny test data would otherwise be coalesced into one partition.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        out = with_row_index(df, ["k", "id"])
+        got = {r.id: r.idx for r in out.collect()}
+        hot = out.where(F.col("k") == 0).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert got == {id_: pos for pos, (_k, id_) in enumerate(sorted(rows))}
+    assert len(hot) > 1
