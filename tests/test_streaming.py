@@ -41,3 +41,23 @@ def test_unusable_newest_landing_removes_the_path(spark):
     process_batch(bad, 1, root)
     assert current_results(spark, root).count() == 0
     assert [r.missing for r in skipped_landings(spark, root).collect()] == [["ftr"]]
+
+
+def test_ratings_stream_restarts_from_checkpoint(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from kickstat.session import read_table
+    from kickstat.sources.ratings import load_current_ratings
+    from kickstat.streaming.ratings_upsert import run_ratings_upsert
+
+    raw = read_table(spark, small_dir, "ratings")
+    landing, table, ckpt = (fresh_path(spark, n) for n in ("land", "table", "ckpt"))
+    bucket = F.pmod(F.xxhash64("match_id", "pulled_at"), F.lit(2))
+    # First run sees half the pulls; a second run with the same checkpoint picks up only the new files.
+    raw.where(bucket == 0).repartition(3).write.mode("append").parquet(landing)
+    run_ratings_upsert(spark, landing, table, ckpt)
+    raw.where(bucket == 1).repartition(3).write.mode("append").parquet(landing)
+    got = run_ratings_upsert(spark, landing, table, ckpt)
+    want = load_current_ratings(spark, small_dir)
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
