@@ -67,3 +67,17 @@ def test_saved_match_table_is_reused_while_fresh(spark, small_dir):
     assert again.inputFiles() == first.inputFiles()
     rebuilt = match_table.materialize_matches(spark, small_dir, path, as_of="2030-01-01")
     assert rebuilt.count() == n
+
+
+def test_refresh_is_idempotent_and_matches_full_ingest(spark, small_dir):
+    from kickstat.session import fresh_path, read_table
+
+    box_scores_raw = read_table(spark, small_dir, "box_scores")
+    files = read_table(spark, small_dir, "box_files")
+    path = fresh_path(spark, "results_refresh_test")
+    early = files.where(F.col("landed_at") < F.lit("2021-01-01").cast("timestamp"))
+    box_scores.write_results_table(box_scores.conformed_results(box_scores_raw, early), path)
+    once = sorted(box_scores.refresh_latest_season(spark, box_scores_raw, files, path).collect())
+    twice = sorted(box_scores.refresh_latest_season(spark, box_scores_raw, files, path).collect())
+    full = sorted(box_scores.load_conformed_results(spark, small_dir).collect())
+    assert once == twice == full
