@@ -81,3 +81,21 @@ def test_refresh_is_idempotent_and_matches_full_ingest(spark, small_dir):
     twice = sorted(box_scores.refresh_latest_season(spark, box_scores_raw, files, path).collect())
     full = sorted(box_scores.load_conformed_results(spark, small_dir).collect())
     assert once == twice == full
+
+
+def test_repartitioning_changes_nothing(spark, small_dir):
+    from kickstat.operators import history as H
+
+    m = features.saved_match_table(spark, small_dir)
+    shuffled = m.repartition(13, "team2")
+
+    def form(matches):
+        req = H.fixture_requests(matches)
+        windows = H.team_windows(matches, 40, 8, requests=req)
+        wide = H.pooled_team_form(matches, windows, req.select("as_of", "team").distinct(), ["xg1", "xg2", "shots1"])
+        return sorted((r.as_of, r.team, round(r.xg1, 12), round(r.xg2, 12), round(r.shots1, 12)) for r in wide.collect())
+
+    assert form(m) == form(shuffled)
+    a = sorted(H.league_averages(m).collect())
+    b = sorted(H.league_averages(shuffled).collect())
+    assert len(a) == len(b) and all(x[:2] == y[:2] and abs(x[2] - y[2]) < 1e-12 for x, y in zip(a, b))
