@@ -99,3 +99,16 @@ def test_repartitioning_changes_nothing(spark, small_dir):
     a = sorted(H.league_averages(m).collect())
     b = sorted(H.league_averages(shuffled).collect())
     assert len(a) == len(b) and all(x[:2] == y[:2] and abs(x[2] - y[2]) < 1e-12 for x, y in zip(a, b))
+
+
+def test_matchday_export_round_trips(spark, small_dir):
+    from kickstat.session import fresh_path
+
+    m = features.saved_match_table(spark, small_dir)
+    day = m.where(F.col("date") >= F.lit("2019-01-01").cast("date")).agg(F.min("date")).first()[0]
+    out = fresh_path(spark, "export_test")
+    rows = features.matchday_feature_export(spark, small_dir, out, str(day))
+    back = (spark.read.option("header", True).option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+            .schema(rows.schema).csv(out))
+    assert back.count() == rows.count()
+    assert rows.exceptAll(back).count() == 0 and back.exceptAll(rows).count() == 0
