@@ -91,38 +91,42 @@ def run_hashes(sums: np.ndarray, length: int) -> np.ndarray:
     return mix((sums[length:] - sums[:n]) * _powers(len(sums))[1][:n]) if n > 0 else np.zeros(0, U64)
 
 
-class Words:
-    """The words (runs of bytes other than white space) of a block of texts.
+class Spans:
+    """Spans of bytes within a block of texts.
 
-    ``begin`` and ``end`` are byte offsets in ``data``, ``row`` the text of each
-    word, ``first`` the n + 1 offsets of each text's words and ``index`` a word's place in its text.
+    ``begin`` and ``end`` are byte offsets in ``data``, ``row`` the text of each span,
+    ``first`` the n + 1 offsets of each text's spans and ``index`` a span's place in its text.
     """
 
-    def __init__(self, data: np.ndarray, starts: np.ndarray, lower: bool = False):
-        self.data = _LOWER[data] if lower else data
-        self.starts = starts
-        solid = ~_SPACE[data]
-        edge = np.zeros(len(data) + 1, bool)
-        edge[starts] = True
-        before = np.ones(len(data), bool)
-        before[1:] = ~solid[:-1]
-        after = np.ones(len(data), bool)
-        after[:-1] = ~solid[1:]
-        self.begin = np.flatnonzero(solid & (before | edge[:-1]))
-        self.end = np.flatnonzero(solid & (after | edge[1:])) + 1
-        self.first = np.searchsorted(self.begin, starts)
+    def __init__(self, data: np.ndarray, starts: np.ndarray, begin: np.ndarray, end: np.ndarray):
+        self.data, self.starts, self.begin, self.end = data, starts, begin, end
+        self.first = np.searchsorted(begin, starts)
         self.count = np.diff(self.first)
         self.row = np.repeat(np.arange(len(starts) - 1), self.count)
-        self.index = np.arange(len(self.begin)) - self.first[self.row] if len(self.begin) else np.zeros(0, np.int64)
+        self.index = np.arange(len(begin)) - self.first[self.row] if len(begin) else np.zeros(0, np.int64)
 
     def hashes(self) -> np.ndarray:
         return span_hashes(byte_sums(self.data), self.begin, self.end)
 
     def fits(self, length: int) -> np.ndarray:
-        """Word positions where a run of ``length`` words stays within its text."""
+        """Places where a run of ``length`` spans stays within its text."""
         return np.flatnonzero(self.index + length <= self.count[self.row])
 
 
+class Words(Spans):
+    """The words of a block of texts: runs of bytes other than ASCII white space."""
+
+    def __init__(self, data: np.ndarray, starts: np.ndarray, lower: bool = False):
+        solid = ~_SPACE[data]
+        edge = np.zeros(len(data) + 1, bool)
+        edge[starts] = True
+        before = np.ones(len(data), bool)
+        before[1:] = ~solid[:-1]
+        after = np.ones(len(data), bool)
+        after[:-1] = ~solid[1:]
+        super().__init__(_LOWER[data] if lower else data, starts, np.flatnonzero(solid & (before | edge[:-1])), np.flatnonzero(solid & (after | edge[1:])) + 1)
+
+
 def covered(n: int, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
     """Which of n places lie in one of the spans [begin, end)."""
     if not len(begin):
