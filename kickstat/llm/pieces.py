@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kickstat.llm.spancodes import SpanCodes, gathered
-from kickstat.llm.textblocks import Spans, blocks, text_bytes
+from kickstat.llm.textblocks import Spans, blocks, text_bytes, with_column
 
 SPACE = "▁"
 
@@ -98,19 +98,6 @@ def _stretches(data: np.ndarray, starts: np.ndarray) -> Spans:
     return Spans(data, starts, begin, np.append(begin[1:], len(data))[: len(begin)])
 
 
-def _transformed(rows: DataFrame, column: str, added: str, kind: str, change) -> DataFrame:
-    """Add a column computed from another one, an Arrow batch at a time."""
-    fields = [c for c in rows.columns if c != added]
-    packed = rows.select(F.struct(*fields).alias("row"), F.col(column).alias("own"))
-
-    def run(batches):
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column("row"), change(batch.column("own"))], ["row", added])
-
-    schema = f"row {packed.schema['row'].dataType.simpleString()}, {added} {kind}"
-    return packed.mapInArrow(run, schema).select("row.*", added)
-
-
 def encode_pieces(docs: DataFrame, model: bytes, text: str = "text") -> DataFrame:
     """Add ``token_ids`` (array of int) to ``docs``, replacing a column of that name.
 
@@ -128,7 +115,7 @@ def encode_pieces(docs: DataFrame, model: bytes, text: str = "text") -> DataFram
             sizes.append(np.diff(np.concatenate([[0], np.cumsum(size)])[spans.first]))
         return pa.ListArray.from_arrays(np.cumsum(np.concatenate(sizes)).astype(np.int32), np.concatenate(parts).astype(np.int32))
 
-    return _transformed(docs, text, "token_ids", "array<int>", change)
+    return with_column(docs, text, "token_ids", "array<int>", change)
 
 
 def decode_pieces(encoded: DataFrame, model: bytes, token_ids: str = "token_ids") -> DataFrame:
@@ -145,7 +132,7 @@ def decode_pieces(encoded: DataFrame, model: bytes, token_ids: str = "token_ids"
             out += [whole[x + 1 : y].decode("utf-8", "replace") for x, y in zip(ends[:-1], ends[1:])]
         return pa.array(out, pa.string(), mask=column.is_null().to_numpy(zero_copy_only=False)) if len(out) else pa.array([], pa.string())
 
-    return _transformed(encoded, token_ids, "decoded", "string", change)
+    return with_column(encoded, token_ids, "decoded", "string", change)
 
 
 def default_model() -> bytes:

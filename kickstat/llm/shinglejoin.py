@@ -92,16 +92,17 @@ def linked_sets(sets: list[np.ndarray], sizes: np.ndarray, percent: int) -> np.n
 
 
 def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 75, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per document with its group of near copies: ``doc_id``, ``n_shingles``, ``component_id``.
+    """One row per document with its group of near copies: ``doc_id``, ``n_shingles``, ``component_id``, ``text_hash``.
 
     Words are runs of characters other than ASCII white space, with A-Z in lower case.  A document's set holds
     its distinct runs of ``length`` words, or all its words as one run if it has fewer.  Documents are linked when 100 * intersection
     >= percent * union; ``component_id`` is the smallest id reachable by links.  Documents without words (null
     and empty texts too) are linked with nothing.  Repeated rows and ids are kept; a null id is never a
-    ``component_id`` of others.  Other columns are ignored.
+    ``component_id`` of others.  ``text_hash`` (Spark's xxhash64 of the text) tells rows with the same id apart.  Other
+    columns are ignored.
     """
     keys = Keys(ranges(docs.sparkSession), short=True)
-    rows = with_bucket(docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text")), "doc_id", "text")
+    rows = with_bucket(docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"), F.xxhash64(F.col(text).cast("string")).alias("text_hash")), "doc_id", "text_hash")
 
     def sets_of(table: pa.Table):
         data, starts = text_bytes(table["text"])
@@ -128,16 +129,16 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 75, doc_id:
                 grams.append(own.tobytes() if first else None)
                 digests.append(int(digest[i]) if open_[i] else None)
             sizes += size.tolist()
-        return pa.table({"doc_id": table["doc_id"], "n_shingles": pa.array(sizes, pa.int64()), "digest": pa.array(digests, pa.int64()), "grams": pa.array(grams, pa.binary())})
+        return pa.table({"doc_id": table["doc_id"], "text_hash": table["text_hash"], "n_shingles": pa.array(sizes, pa.int64()), "digest": pa.array(digests, pa.int64()), "grams": pa.array(grams, pa.binary())})
 
     counted = keys.totals(rows.groupBy("bucket").applyInArrow(send, SENT))
-    sets = cut_lineage(per_bucket(rows, counted, settle, "doc_id long, n_shingles long, digest long, grams binary"))
+    sets = cut_lineage(per_bucket(rows, counted, settle, "doc_id long, text_hash long, n_shingles long, digest long, grams binary"))
     labels = components(_similar(sets.filter("grams is not null").select("digest", "n_shingles", "grams").dropDuplicates(["digest"]), percent))
     classes = sets.filter("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("least"))
     classes = classes.join(labels, classes.digest == labels.node, "left").select("digest", "least", F.coalesce("component", "digest").alias("label"))
     smallest = classes.groupBy("label").agg(F.min("least").alias("component_id"))
     named = classes.join(smallest, "label").select("digest", "component_id")
-    return sets.join(named, "digest", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    return sets.join(named, "digest", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "text_hash")
 
 
 def _similar(sets: DataFrame, percent: int) -> DataFrame:
@@ -185,4 +186,4 @@ def _similar(sets: DataFrame, percent: int) -> DataFrame:
 
 def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: the size of its set of five-word runs and the smallest id among its near copies (Jaccard 0.75)."""
-    return near_duplicates(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    return near_duplicates(spark.read.parquet(f"{data_dir}/documents.parquet")).drop("text_hash")

@@ -8,11 +8,13 @@ any run of words costs one subtraction and one multiplication.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 U64 = np.uint64
 BLOCK_BYTES = 1 << 20
@@ -133,3 +135,15 @@ def covered(n: int, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
         return np.zeros(n, bool)
     steps = np.bincount(begin, minlength=n + 1).astype(np.int64) - np.bincount(end, minlength=n + 1)
     return np.cumsum(steps[:n]) > 0
+
+
+def with_column(rows: DataFrame, column: str, added: str, kind: str, change: Callable[[pa.Array], pa.Array]) -> DataFrame:
+    """Add (or replace) a column of SQL type ``kind`` computed from another one, an Arrow batch at a time."""
+    packed = rows.select(F.struct(*(c for c in rows.columns if c != added)).alias("row"), F.col(column).alias("own"))
+
+    def run(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([batch.column("row"), change(batch.column("own"))], ["row", added])
+
+    schema = f"row {packed.schema['row'].dataType.simpleString()}, {added} {kind}"
+    return packed.mapInArrow(run, schema).select("row.*", added)
