@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kickstat.llm.graph import components
+from kickstat.llm.graph import components, name_groups
 from kickstat.llm.keycounts import SENT, Keys, per_bucket, ranges, with_bucket
 from kickstat.llm.textblocks import Words, blocks, mix, prefix_sums, run_hashes, span_hashes, text_bytes
 from kickstat.session import cut_lineage
@@ -133,11 +133,8 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 75, doc_id:
 
     counted = keys.totals(rows.groupBy("bucket").applyInArrow(send, SENT))
     sets = cut_lineage(per_bucket(rows, counted, settle, "doc_id long, text_hash long, n_shingles long, digest long, grams binary"))
-    labels = components(_similar(sets.filter("grams is not null").select("digest", "n_shingles", "grams").dropDuplicates(["digest"]), percent))
-    classes = sets.filter("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("least"))
-    classes = classes.join(labels, classes.digest == labels.node, "left").select("digest", "least", F.coalesce("component", "digest").alias("label"))
-    smallest = classes.groupBy("label").agg(F.min("least").alias("component_id"))
-    named = classes.join(smallest, "label").select("digest", "component_id")
+    links = _similar(sets.filter("grams is not null").select("digest", "n_shingles", "grams").dropDuplicates(["digest"]), percent)
+    named = name_groups(sets.filter("digest is not null").select("digest", "doc_id"), links).withColumnRenamed("class", "digest")
     return sets.join(named, "digest", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "text_hash")
 
 
