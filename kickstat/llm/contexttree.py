@@ -81,9 +81,10 @@ class ContextTree:
             pooled, split = counts[d].copy(), np.zeros_like(own)
             np.subtract.at(pooled, parent[d + 1], counts[d + 1])
             np.add.at(split, parent[d + 1], below)
-            rest[d] = _choices(np.maximum(pooled, 0))
-            both = np.logaddexp(own, split + _log_evidence(*rest[d])) - _LN2
-            alone[d] = np.exp(own - _LN2 - both)
+            pooled = _choices(np.maximum(pooled, 0))
+            rest[d] = _estimate(*pooled).astype(np.float32)
+            both = np.logaddexp(own, split + _log_evidence(*pooled)) - _LN2
+            alone[d] = np.exp(own - _LN2 - both).astype(np.float32)
             below = both
         # Downwards: mix the estimates along each path.
         self.table, self.longer = np.zeros((first[-1], 256), np.float32), np.full((first[-1], 256), -1, np.int32)
@@ -96,7 +97,7 @@ class ContextTree:
             if d == DEPTH:
                 no = mixed + left * here
             else:
-                no = mixed + left * (alone[d] * here + (1 - alone[d]) * _estimate(*rest[d]))
+                no = mixed + left * (alone[d] * here + (1 - alone[d]) * rest[d])
                 mixed, left = mixed + left * alone[d] * here, left * (1 - alone[d])
             path = np.zeros((len(no), 512))
             for k in range(8):
