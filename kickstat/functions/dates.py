@@ -17,49 +17,27 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Field patterns: a day may be written with a leading space instead of a zero.
-_DAY = "(3[01]|[12][0-9]|0[1-9]|[1-9]| [1-9])"
-_DAY2 = "(3[01]|[12][0-9]|0[1-9]| [1-9])"
-_MONTH = "(1[0-2]|0[1-9]|[1-9])"
-_MONTH2 = "(1[0-2]|0[1-9])"
-_SEP = "([./-])"
-
-_DMY2 = f"^{_DAY2}{_SEP}{_MONTH2}{_SEP}([0-9]{{2}})$"
-_YMD = f"^([0-9]{{4}}){_SEP}{_MONTH2}{_SEP}{_DAY2}$"
-_DMY4 = f"^{_DAY}{_SEP}{_MONTH}{_SEP}([0-9]{{4}})$"
-
-
-def _assemble(year: Column, month: Column, day: Column) -> Column:
-    text = F.concat_ws("-", year, F.lpad(F.trim(month), 2, "0"), F.lpad(F.trim(day), 2, "0"))
-    # Year 0 does not exist in the calendar the feed uses.
-    return F.when(year.try_cast("int") >= 1, F.try_to_date(text, "yyyy-MM-dd"))
+SEPARATORS = "[./-]"
 
 
 def parse_feed_date(text: Column) -> Column:
-    """Date column from the results feed's date text, following the layout rules."""
-    sep = F.regexp_extract(text, "[./-]", 0)
-    first = F.regexp_extract(text, "^([^./-]*)", 1)
-    n = F.length(text)
-
-    def group(pattern: str, i: int) -> Column:
-        return F.regexp_extract(text, pattern, i)
-
-    def matches(pattern: str) -> Column:
-        # Both separators must be the first separator of the text.
-        return text.rlike(pattern) & (group(pattern, 2) == sep) & (group(pattern, 4) == sep)
-
-    yy = group(_DMY2, 5).try_cast("int")
-    century_year = F.when(yy >= 69, yy + 1900).otherwise(yy + 2000).cast("string")
-    dmy2 = F.when(matches(_DMY2), _assemble(century_year, group(_DMY2, 3), group(_DMY2, 1)))
-    ymd = F.when(matches(_YMD), _assemble(group(_YMD, 1), group(_YMD, 3), group(_YMD, 5)))
-    dmy4 = F.when(matches(_DMY4), _assemble(group(_DMY4, 5), group(_DMY4, 3), group(_DMY4, 1)))
-
-    return (
-        F.when(text.isNull() | (sep == ""), F.lit(None).cast("date"))
-        .when((F.length(first) == 2) & (n == 8), dmy2)
-        .when((F.length(first) == 4) & (n == 10), ymd)
-        .otherwise(dmy4)
-    )
+    """Date column from the results feed's date text, following the layout rules; text is never trimmed."""
+    fields = F.split(text, SEPARATORS)
+    first, second, third = (F.get(fields, F.lit(i)) for i in range(3))
+    separator = F.regexp_extract(text, SEPARATORS, 0)
+    same = F.array_join(fields, ",") == F.replace(text, separator, F.lit(","))
+    regular = (F.size(fields) == 3) & same & F.forall(fields, lambda field: field.rlike("^[0-9]+$"))
+    sizes = [F.length(field) for field in (first, second, third)]
+
+    short = (F.length(text) == 8) & (sizes[0] == 2)
+    year_first = (F.length(text) == 10) & (sizes[0] == 4)
+    fits = F.when(short | year_first, (sizes[1] == 2) & (sizes[2] == 2)).otherwise((sizes[0] <= 2) & (sizes[1] <= 2) & (sizes[2] == 4))
+
+    year = F.when(year_first, first).otherwise(third).try_cast("int")
+    year = F.when(short, year + F.when(year >= 69, 1900).otherwise(2000)).otherwise(year)
+    month, day = second.try_cast("int"), F.when(year_first, third).otherwise(first).try_cast("int")
+    # Year 0 does not exist in the calendar the feed uses.
+    return F.when(regular & fits & (year >= 1), F.try_to_date(F.format_string("%04d-%02d-%02d", year, month, day), "yyyy-MM-dd"))
 
 
 def parse_iso_date(text: Column) -> Column:

@@ -144,7 +144,6 @@ def nearest_earlier(
     history: DataFrame,
     k: int = 100,
     exact: bool = True,
-    max_rounds: int = 40,
 ) -> DataFrame:
     """(match_id, neighbor_id, rank, distance).
 
@@ -154,7 +153,8 @@ def nearest_earlier(
     """
     spark = fixtures.sparkSession
     counts = history_before_counts(history, fixtures)
-    gated = fixtures.join(counts, "as_of").where(F.col("n_before") >= k)
+    placed = fixtures.where(~F.isnan(F.col("x") + F.col("y")))
+    gated = placed.join(counts, "as_of").where(F.col("n_before") >= k)
     b = _bounds(history, fixtures)
     if b["n"] < k:
         return spark.createDataFrame([], "match_id long, neighbor_id long, rank int, distance double")
@@ -165,9 +165,8 @@ def nearest_earlier(
     pending.write.parquet(pending_path)
     pending = spark.read.parquet(pending_path)
     outputs = []
-    for _ in range(max_rounds):
-        if pending.isEmpty():
-            break
+    # Every pending fixture has k earlier matches, so a radius that reaches them all ends its search.
+    while not pending.isEmpty():
         ranked = _search_round(pending, history, base, k, b, in_circle=exact)
         if exact:
             done_rows = ranked.where((F.col("found") >= k) & (F.col("rank") <= k))

@@ -13,6 +13,8 @@ required column is skipped whole and reported.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -107,22 +109,50 @@ def load_conformed_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return conformed_results(read_table(spark, data_dir, "box_scores"), read_table(spark, data_dir, "box_files"))
 
 
-def write_results_table(results: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write the results table partitioned by season code."""
-    results.write.mode(mode).partitionBy("season_code").parquet(path)
+def write_results_table(results: DataFrame, path: str, season: str | None = None) -> None:
+    """Write a new version of the whole table, or of one season, and make it current.
+
+    Versions lie side by side, partitioned by season.  A row added to the version log as the last
+    step makes the new one current, so readers see the old rows until the new ones are complete, and a stopped
+    run changes nothing.
+    """
+    version = uuid.uuid4().hex
+    results.withColumn("version", F.lit(version)).write.mode("append").partitionBy("season_code", "version").parquet(f"{path}/data")
+    entry = [(len(_versions(results.sparkSession, path)), season, version)]
+    results.sparkSession.createDataFrame(entry, _LOG).coalesce(1).write.mode("append").parquet(f"{path}/log")
+
+
+_LOG = "step long, season string, version string"
+
+
+def _versions(spark: SparkSession, path: str) -> list[tuple[str | None, str]]:
+    """(season or null for all, version) of every write, oldest first; one small row per write."""
+    log = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/log")
+    if not log.getFileSystem(spark._jsc.hadoopConfiguration()).exists(log):
+        return []
+    return [(r.season, r.version) for r in spark.read.schema(_LOG).parquet(f"{path}/log").orderBy("step").collect()]
 
 
 RESULTS_TABLE_SCHEMA = T.StructType(
     [T.StructField("file_id", T.LongType()), T.StructField("div", T.StringType()), T.StructField("date", T.DateType())]
     + [T.StructField(c, T.StringType()) for c in ("home_team", "away_team", "ftr")]
     + [T.StructField(c, T.DoubleType()) for c in COUNT_COLUMNS + PRICE_COLUMNS]
-    + [T.StructField("season_code", T.StringType())]
+    + [T.StructField("season_code", T.StringType()), T.StructField("version", T.StringType())]
 )
 
 
 def read_results_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read the season-partitioned table; the declared schema keeps season codes as text."""
-    return spark.read.schema(RESULTS_TABLE_SCHEMA).parquet(path).select(*RESULT_COLUMNS)
+    """The current version of each season; the declared schema keeps season codes as text."""
+    whole, seasons = None, {}
+    for season, version in _versions(spark, path):
+        if season is None:
+            whole, seasons = version, {}
+        else:
+            seasons[season] = version
+    current = (F.col("version") == whole) & ~F.col("season_code").isin(*seasons) if seasons else F.col("version") == whole
+    for season, version in seasons.items():
+        current = current | ((F.col("season_code") == season) & (F.col("version") == version))
+    return spark.read.schema(RESULTS_TABLE_SCHEMA).parquet(f"{path}/data").filter(current).select(*RESULT_COLUMNS)
 
 
 def ingest_box_scores(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
@@ -150,20 +180,13 @@ def ingest_box_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_latest_season(spark: SparkSession, box_scores: DataFrame, box_files: DataFrame, table_path: str) -> DataFrame:
     """Rebuild only the latest season's partition from the newest landing of each of its paths.
 
-    Uses dynamic partition overwrite: the new partition is staged and swapped
-    in at commit, so older seasons are not rewritten, a rerun gives the same
-    table and a stopped run leaves the previous partition in place.
+    The rebuilt season becomes current in one last step (see ``write_results_table``).  Older seasons are not
+    rewritten, a rerun gives the same table, and a season whose newest landings are all unusable ends empty.
     """
     latest_season = box_files.agg(F.max("season_code")).first()[0]
     files = usable_latest_files(box_files.filter(F.col("season_code") == latest_season))
     rebuilt = conform_rows(box_scores, files).withColumn("date", parse_feed_date(F.col("date_text")))
-    (
-        rebuilt.select(*RESULT_COLUMNS)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("season_code")
-        .parquet(table_path)
-    )
+    write_results_table(rebuilt.select(*RESULT_COLUMNS), table_path, latest_season)
     return read_results_table(spark, table_path)
 
 

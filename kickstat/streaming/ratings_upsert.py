@@ -1,62 +1,25 @@
 """Streaming upsert of ratings pulls into the current ratings table.
 
-Pulls arrive as files in a landing folder, in any order and with late and
-repeated pulls.  Each micro-batch is reduced to the newest pull per match
-and merged into the table: only the hash buckets that the batch touches are
-read, merged (newest ``pulled_at`` wins) and swapped in with dynamic
-partition overwrite.  The merge is idempotent and order-independent, so a
-batch replayed after a restart from the checkpoint changes nothing, and an
-older pull never replaces a newer one.
+Pulls arrive as files in a landing folder, in any order and with late and repeated pulls.  Each micro-batch is reduced to
+its newest pull per match and written to a folder of its own; the current table is the newest pull per
+match over all batches.  No batch touches what another one wrote, so a stop at any point loses nothing: a batch
+replayed from the checkpoint writes its own folder again, and an older pull never replaces a newer one.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from kickstat.schema import RATINGS_COLUMNS, RATINGS_SCHEMA
-from kickstat.session import fresh_path
 from kickstat.sources.ratings import current_ratings, latest_pulls
 
-BUCKETS = 16
-
-
-def _bucket(col: str = "match_id", buckets: int = BUCKETS) -> F.Column:
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
-
 
-def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    """The parquet table at ``path``, or None before its first write."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
-def merge_batch(batch: DataFrame, table_path: str, buckets: int = BUCKETS) -> None:
-    """Merge one batch of raw pulls into the bucketed current table."""
-    spark = batch.sparkSession
-    incoming = current_ratings(batch).withColumn("bucket", _bucket(buckets=buckets))
-    touched = [r[0] for r in incoming.select("bucket").distinct().collect()]
-    if not touched:
-        return
-    table = read_if_exists(spark, table_path)
-    if table is not None:
-        existing = table.where(F.col("bucket").isin(touched))
-        merged = latest_pulls(existing.unionByName(incoming))
-    else:
-        merged = latest_pulls(incoming)
-    # Stage first: the table cannot be overwritten while the same job reads it.
-    staged = fresh_path(spark, "ratings_merge")
-    merged.select(*RATINGS_COLUMNS, "bucket").write.parquet(staged)
-    (
-        spark.read.parquet(staged)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(table_path)
-    )
+def merge_batch(batch: DataFrame, table_path: str, batch_id: int | str | None = None) -> None:
+    """Add one batch of raw pulls to the table; a batch with a known id replaces itself only."""
+    name = uuid.uuid4().hex if batch_id is None else batch_id
+    current_ratings(batch).write.mode("overwrite").parquet(f"{table_path}/batch={name}")
 
 
 def run_ratings_upsert(
@@ -73,7 +36,7 @@ def run_ratings_upsert(
         .parquet(landing_dir)
     )
     query = (
-        stream.writeStream.foreachBatch(lambda df, _batch_id: merge_batch(df, table_path))
+        stream.writeStream.foreachBatch(lambda df, batch_id: merge_batch(df, table_path, batch_id))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
@@ -83,4 +46,5 @@ def run_ratings_upsert(
 
 
 def read_current_table(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).select(*RATINGS_COLUMNS)
+    """The newest pull of every match over all batches."""
+    return latest_pulls(spark.read.parquet(table_path).select(*RATINGS_COLUMNS)).select(*RATINGS_COLUMNS)

@@ -30,6 +30,13 @@ def test_feed_dates(spark):
         "31/02/16": None,
         "13/08.16": None,
         "20160813": None,
+        " 1/8/2019": None,
+        "1/8/2019 ": None,
+        "1/8/19": None,
+        "2016-08-1a": None,
+        "00/08/2016": None,
+        "29/02/2019": None,
+        "29/02/2020": dt.date(2020, 2, 29),
     }
     df = spark.createDataFrame([(k,) for k in cases] + [(None,)], "t string")
     got = {r.t: r.d for r in df.select("t", parse_feed_date(F.col("t")).alias("d")).collect()}

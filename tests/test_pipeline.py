@@ -1,5 +1,6 @@
 """End-to-end runs on the smallest tables and on the copy with nulls, repeats and repeated keys."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from kickstat.plans import features, match_table, reports
@@ -83,6 +84,25 @@ def test_refresh_is_idempotent_and_matches_full_ingest(spark, small_dir):
     assert once == twice == full
 
 
+def test_stopped_refresh_keeps_the_old_season_and_an_empty_rebuild_replaces_it(spark, small_dir, monkeypatch):
+    from kickstat.session import fresh_path, read_table
+
+    raw, files = read_table(spark, small_dir, "box_scores"), read_table(spark, small_dir, "box_files")
+    path = fresh_path(spark, "results_stop_test")
+    box_scores.write_results_table(box_scores.conformed_results(raw, files), path)
+    before = sorted(box_scores.read_results_table(spark, path).collect())
+    with monkeypatch.context() as stopped:
+        # The run stops after the new rows are written and before they become current.
+        stopped.setattr(box_scores, "_versions", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            box_scores.refresh_latest_season(spark, raw, files, path)
+    assert sorted(box_scores.read_results_table(spark, path).collect()) == before
+    latest = files.agg(F.max("season_code")).first()[0]
+    unusable = files.withColumn("header", F.when(F.col("season_code") != latest, F.col("header")).otherwise(F.array().cast("array<string>")))
+    left = box_scores.refresh_latest_season(spark, raw, unusable, path)
+    assert sorted(left.collect()) == [r for r in before if r.season_code != latest]
+
+
 def test_repartitioning_changes_nothing(spark, small_dir):
     from kickstat.operators import history as H
 
