@@ -32,7 +32,7 @@ from kickstat.session import fresh_path
 
 MAGIC = int.from_bytes(b"PACKEDID", "little")
 BLOCK_IDS = 8192
-FILE_IDS = 8 << 20
+FILE_IDS = 2 << 20
 
 
 def pack(ids: np.ndarray, bits: int) -> np.ndarray:
@@ -98,7 +98,7 @@ class IdFile:
 @lru_cache(maxsize=1)
 def _word_codes(tokenizer: str) -> SpanCodes:
     library = Tokenizer.from_str(tokenizer)
-    return SpanCodes(lambda words: [e.ids for e in library.encode_batch(words, add_special_tokens=False)])
+    return SpanCodes(lambda words: [e.ids for e in library.encode_batch_fast(words, add_special_tokens=False)])
 
 
 def write_token_ids(docs: DataFrame, folder: str, tokenizer: str, end_id: int, doc_id: str = "doc_id", text: str = "text") -> None:

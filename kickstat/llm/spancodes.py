@@ -33,14 +33,19 @@ class SpanCodes:
         missing = ~np.isin(new, self.known, assume_unique=True)
         if missing.any():
             whole, first = spans.data.tobytes(), first[missing]
-            codes = self.encode([whole[a:b].decode("utf-8", "replace") for a, b in zip(spans.begin[first].tolist(), spans.end[first].tolist())])
-            size = np.array([len(c) for c in codes])
+            sizes, ids = [], [self.ids]
+            for k in range(0, len(first), 5000):  # encoders return many small objects
+                part = first[k : k + 5000]
+                codes = self.encode([whole[a:b].decode("utf-8", "replace") for a, b in zip(spans.begin[part].tolist(), spans.end[part].tolist())])
+                sizes += map(len, codes)
+                ids.append(np.array([i for c in codes for i in c], np.uint32))
+            size = np.array(sizes)
             known = np.concatenate([self.known, new[missing]])
             order = np.argsort(known)
             self.known = known[order]
             self.begin = np.concatenate([self.begin, len(self.ids) + np.cumsum(size) - size])[order]
             self.size = np.concatenate([self.size, size])[order]
-            self.ids = np.concatenate([self.ids, np.array([i for c in codes for i in c], np.uint32)])
+            self.ids = np.concatenate(ids)
         at = np.searchsorted(self.known, keys)
         size = self.size[at]
         return self.ids[gathered(self.begin[at], size)], size
