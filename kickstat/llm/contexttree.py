@@ -87,12 +87,16 @@ class ContextTree:
             alone[d] = np.exp(own - _LN2 - both).astype(np.float32)
             below = both
         # Downwards: mix the estimates along each path.
-        self.table, self.longer = np.zeros((first[-1], 256), np.float32), np.full((first[-1], 256), -1, np.int32)
+        older = [(names[d] >> np.uint64(8 * (d - 1))).astype(int) for d in range(1, DEPTH + 1)]
+        seen = np.unique(np.concatenate(older))
+        self.column = np.full(256, len(seen))  # bytes that lengthen no context share the last column
+        self.column[seen] = np.arange(len(seen))
+        self.table, self.longer = np.zeros((first[-1], 256), np.float32), np.full((first[DEPTH], len(seen) + 1), -1, np.int32)
         mixed, left = np.zeros((1, 256)), np.ones((1, 256))
         for d in range(DEPTH + 1):
             if d:
                 mixed, left = mixed[parent[d]], left[parent[d]]
-                self.longer[first[d - 1] + parent[d], (names[d] >> np.uint64(8 * (d - 1))).astype(int)] = first[d] + np.arange(len(names[d]))
+                self.longer[first[d - 1] + parent[d], self.column[older[d - 1]]] = first[d] + np.arange(len(names[d]))
             here = _estimate(*_choices(counts[d]))
             if d == DEPTH:
                 no = mixed + left * here
@@ -111,7 +115,7 @@ class ContextTree:
         data, at, first = _framed(data, starts)
         state, going = np.zeros(len(at), np.int32), np.ones(len(at), bool)
         for k in range(1, DEPTH + 1):
-            longer = self.longer[state, data[at - k]]
+            longer = self.longer[state, self.column[data[at - k]]]
             going &= longer >= 0
             state = np.where(going, longer, state)
         return np.add.reduceat(self.table[state, data[at]].astype(np.float64), first[:-1])
