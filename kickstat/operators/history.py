@@ -189,11 +189,10 @@ def pooled_team_form(
     A team is averaged over every pooled view in which it is the team, so it
     may use more than N matches, or have form without a window of its own.
     """
-    pool = pooled_matches(windows)
-    rows = pool.join(matches.select("match_id", "date", "team1", "team2", *measures), "match_id")
-    views = mirror_views(rows, measures, keep=["as_of", "date"])
-    mine = views.join(teams, ["as_of", "team"], "left_semi")
-    return _weighted_means(mine, ["as_of", "team"], measures, decay)
+    pool = pooled_matches(windows).join(matches.select("match_id", "team1", "team2"), "match_id")
+    mine = mirror_views(pool, [], keep=["as_of", "match_id"]).join(teams, ["as_of", "team"], "left_semi")
+    views = mirror_views(matches, measures, keep=["match_id", "date"]).drop("team", "opponent")
+    return _weighted_means(mine.join(views, ["match_id", "view"]), ["as_of", "team"], measures, decay)
 
 
 def own_team_form(

@@ -96,7 +96,8 @@ def _level_for(r: F.Column, base: float) -> F.Column:
     return F.greatest(lvl, F.lit(0))
 
 
-def _search_round(pending: DataFrame, history: DataFrame, base: float, k: int, b: dict, in_circle: bool = True) -> DataFrame:
+def _search_round(pending: DataFrame, history: DataFrame, base: float, k: int, b: dict, in_circle: bool = True,
+                  carry: tuple[str, ...] = ()) -> DataFrame:
     """Ranked candidate pairs within each pending fixture's radius."""
     f = pending.withColumn("level", _level_for(F.col("r"), base))
     f = f.withColumn("cell", F.lit(base) * F.pow(F.lit(2.0), F.col("level").cast("double")))
@@ -122,6 +123,7 @@ def _search_round(pending: DataFrame, history: DataFrame, base: float, k: int, b
             F.col("date").alias("h_date"),
             F.col("x").alias("hx"),
             F.col("y").alias("hy"),
+            *carry,
         )
         hist_cells = h if hist_cells is None else hist_cells.unionByName(h)
     pairs = cells.join(hist_cells, ["level", "cx", "cy"]).where(F.col("h_date") < F.col("as_of"))
@@ -133,7 +135,7 @@ def _search_round(pending: DataFrame, history: DataFrame, base: float, k: int, b
     by_fixture = Window.partitionBy("match_id")
     ordered = by_fixture.orderBy("distance", "neighbor_id")
     return pairs.select(
-        "match_id", "neighbor_id", "distance",
+        "match_id", "neighbor_id", "distance", *carry,
         F.count(F.lit(1)).over(by_fixture).alias("found"),
         F.row_number().over(ordered).alias("rank"),
     )
@@ -144,20 +146,23 @@ def nearest_earlier(
     history: DataFrame,
     k: int = 100,
     exact: bool = True,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
-    """(match_id, neighbor_id, rank, distance).
+    """(match_id, neighbor_id, rank, distance, carry...).
 
-    ``fixtures``: (match_id, as_of, x, y); ``history``: (match_id, date, x, y).
+    ``fixtures``: (match_id, as_of, x, y); ``history``: (match_id, date, x, y, carry...).
     With ``exact=False`` only the first round runs and each fixture keeps its
     best ``k`` candidates from it, which may miss a few true neighbours.
     """
     spark = fixtures.sparkSession
+    empty = "match_id long, neighbor_id long, rank int, distance double"
+    empty = ", ".join([empty, *(f"{c} {history.schema[c].dataType.simpleString()}" for c in carry)])
     counts = history_before_counts(history, fixtures)
     placed = fixtures.where(~F.isnan(F.col("x") + F.col("y")))
     gated = placed.join(counts, "as_of").where(F.col("n_before") >= k)
     b = _bounds(history, fixtures)
     if b["n"] < k:
-        return spark.createDataFrame([], "match_id long, neighbor_id long, rank int, distance double")
+        return spark.createDataFrame([], empty)
     base = b["diag"] / 4096.0
     factor = TARGET_FACTOR if exact else APPROX_TARGET_FACTOR
     pending = starting_radius(gated, history, b, k, factor).select("match_id", "as_of", "x", "y", "r")
@@ -167,13 +172,13 @@ def nearest_earlier(
     outputs = []
     # Every pending fixture has k earlier matches, so a radius that reaches them all ends its search.
     while not pending.isEmpty():
-        ranked = _search_round(pending, history, base, k, b, in_circle=exact)
+        ranked = _search_round(pending, history, base, k, b, exact, carry)
         if exact:
             done_rows = ranked.where((F.col("found") >= k) & (F.col("rank") <= k))
         else:
             done_rows = ranked.where(F.col("rank") <= k)
         out_path = fresh_path(spark, "knn_round")
-        done_rows.select("match_id", "neighbor_id", F.col("rank").cast("int"), "distance").write.parquet(out_path)
+        done_rows.select("match_id", "neighbor_id", F.col("rank").cast("int"), "distance", *carry).write.parquet(out_path)
         outputs.append(out_path)
         if not exact:
             break
@@ -185,6 +190,4 @@ def nearest_earlier(
         pending_path = fresh_path(spark, "knn_pending")
         wider.write.parquet(pending_path)
         pending = spark.read.parquet(pending_path)
-    return spark.read.parquet(*outputs) if outputs else spark.createDataFrame(
-        [], "match_id long, neighbor_id long, rank int, distance double"
-    )
+    return spark.read.parquet(*outputs) if outputs else spark.createDataFrame([], empty)

@@ -21,14 +21,18 @@ from pyspark.sql import functions as F
 from kickstat.operators import history as H
 from kickstat.operators.neighbors import nearest_earlier
 from kickstat.plans.match_table import load_match_table
-from kickstat.schema import BACKFILL_EXCLUDED_MEASURES, FORM_EXCLUDED_MEASURES, MODEL_FEATURES, PRICE_COLUMNS, TARGETS
-from kickstat.session import fresh_path
+from kickstat.schema import BACKFILL_EXCLUDED_MEASURES, FORM_EXCLUDED_MEASURES, HISTORY_REQUIRED, MODEL_FEATURES, PRICE_COLUMNS, TARGETS
+from kickstat.session import fresh_path, work_dir
 
 FORM_WINDOW = 40
 LUCK_WINDOW = 10
 MIN_MATCHES = 8
 DECAY = 0.00325
 NEIGHBOURS = 100
+#: What windows, luck and neighbour searches read of the match table.
+HISTORY_COLUMNS = ["match_id", "date", "league_id", "team1", "team2", "spi1", "spi2", "ftr", *HISTORY_REQUIRED]
+#: What is averaged over similar matches.
+OUTCOMES = ("score1", "score2", "xg1", "xg2", "ftr")
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
@@ -38,8 +42,8 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def saved_match_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(load_match_table(spark, data_dir), "match_table")
+def saved_match_table(spark: SparkSession, data_dir: str, columns: list[str] = ("*",)) -> DataFrame:
+    return materialize(load_match_table(spark, data_dir).select(*columns), "match_table")
 
 
 def check_windows(n_matches: int, min_matches: int) -> None:
@@ -72,13 +76,13 @@ def mirror_sides_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def last_n_matches_job(spark: SparkSession, data_dir: str, n_matches: int = FORM_WINDOW, min_matches: int = MIN_MATCHES) -> DataFrame:
     check_windows(n_matches, min_matches)
-    matches = saved_match_table(spark, data_dir)
+    matches = saved_match_table(spark, data_dir, HISTORY_COLUMNS)
     return H.team_windows(matches, n_matches, min_matches).select("as_of", "team", "match_id", "rank")
 
 
-def _form_inputs(spark, data_dir, n_matches, min_matches):
+def _form_inputs(spark, data_dir, n_matches, min_matches, columns=("*",)):
     check_windows(n_matches, min_matches)
-    matches = saved_match_table(spark, data_dir)
+    matches = saved_match_table(spark, data_dir, columns)
     requests = H.fixture_requests(matches)
     windows = H.team_windows(matches, n_matches, min_matches, requests=requests)
     teams = requests.select("as_of", "team").distinct()
@@ -102,7 +106,7 @@ def own_team_form_job(spark: SparkSession, data_dir: str, decay: float = DECAY)
 
 
 def team_luck_form_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    matches, windows, teams = _form_inputs(spark, data_dir, LUCK_WINDOW, MIN_MATCHES)
+    matches, windows, teams = _form_inputs(spark, data_dir, LUCK_WINDOW, MIN_MATCHES, HISTORY_COLUMNS)
     return H.team_luck(matches, windows, teams)
 
 
@@ -117,29 +121,26 @@ def knn_inputs(matches: DataFrame, start=H.DEFAULT_START, end=H.DEFAULT_END):
     fixtures = matches.where(F.col("date").between(F.lit(start).cast("date"), F.lit(end).cast("date"))).select(
         "match_id", F.col("date").alias("as_of"), F.col("spi1").alias("x"), F.col("spi2").alias("y")
     )
-    history = H.valid_matches(matches).select("match_id", "date", F.col("spi1").alias("x"), F.col("spi2").alias("y"))
+    history = H.valid_matches(matches).select("match_id", "date", F.col("spi1").alias("x"), F.col("spi2").alias("y"), *OUTCOMES)
     return fixtures, history
 
 
-def similar_matches(matches: DataFrame, k: int = NEIGHBOURS, exact: bool = True) -> DataFrame:
+def similar_matches(matches: DataFrame, k: int = NEIGHBOURS, exact: bool = True, carry: tuple[str, ...] = ()) -> DataFrame:
     fixtures, history = knn_inputs(matches)
-    return nearest_earlier(fixtures, history, k=k, exact=exact)
+    return nearest_earlier(fixtures, history, k=k, exact=exact, carry=carry)
 
 
-def similar_means(neighbours: DataFrame, matches: DataFrame) -> DataFrame:
+def similar_means(neighbours: DataFrame) -> DataFrame:
     """Means of goals and xG and shares of H, D and A among each fixture's neighbours.
 
     An outcome that no neighbour has gives null, not 0."""
-    n = neighbours.select("match_id", "neighbor_id").join(
-        matches.select(F.col("match_id").alias("neighbor_id"), "score1", "score2", "xg1", "xg2", "ftr"), "neighbor_id"
-    )
     with_result = F.count("ftr")
 
     def share(v: str):
         hits = F.count_if(F.col("ftr") == v)
         return F.when(hits > 0, F.try_divide(hits.cast("double"), with_result.cast("double"))).alias(v)
 
-    return n.groupBy("match_id").agg(
+    return neighbours.groupBy("match_id").agg(
         F.avg("score1").alias("score1_similar"),
         F.avg("score2").alias("score2_similar"),
         F.avg("xg1").alias("xg1_similar"),
@@ -149,17 +150,16 @@ def similar_means(neighbours: DataFrame, matches: DataFrame) -> DataFrame:
 
 
 def similar_matches_knn_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return similar_matches(saved_match_table(spark, data_dir))
+    return similar_matches(saved_match_table(spark, data_dir, HISTORY_COLUMNS))
 
 
 def approx_similar_matches_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """One search round per fixture, no widening: faster, a few neighbours may be missed."""
-    return similar_matches(saved_match_table(spark, data_dir), exact=False)
+    return similar_matches(saved_match_table(spark, data_dir, HISTORY_COLUMNS), exact=False)
 
 
 def similar_match_means_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    matches = saved_match_table(spark, data_dir)
-    return similar_means(similar_matches(matches), matches)
+    return similar_means(similar_matches(saved_match_table(spark, data_dir, HISTORY_COLUMNS), carry=OUTCOMES))
 
 
 # --- the feature table --------------------------------------------------------------
@@ -201,7 +201,7 @@ def matchday_features(
     luck = H.team_luck(matches, luck_windows_from(windows, matches, requests, n_matches, min_matches), teams)
     league = H.league_averages(matches, start, end)
     fixtures_knn, history_knn = knn_inputs(matches, start, end)
-    similar = similar_means(nearest_earlier(fixtures_knn, history_knn, k=k), matches)
+    similar = similar_means(nearest_earlier(fixtures_knn, history_knn, k=k, carry=OUTCOMES))
 
     form_cols = measures + ["weight"]
     fixtures = matches.where(F.col("date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
@@ -272,8 +272,11 @@ def prepare_training_table(backfill: DataFrame) -> DataFrame:
 
 
 def model_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The model table, written once to the work folder for the jobs that reuse it."""
-    return materialize(prepare_training_table(feature_backfill(saved_match_table(spark, data_dir))), "model_table")
+    """The model table, written once to the work folder for the jobs that reuse it.
+
+    The backfill is written first, since imputation reads it twice."""
+    backfill = materialize(feature_backfill(saved_match_table(spark, data_dir)), "backfill")
+    return materialize(prepare_training_table(backfill), "model_table")
 
 
 def prepare_training_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -309,5 +312,6 @@ def matchday_feature_export(spark: SparkSession, data_dir: str, out_dir: str, as
 
 
 def matchday_feature_export_job(spark: SparkSession, data_dir: str, as_of: str = "2020-02-15") -> DataFrame:
-    out_dir = fresh_path(spark, f"matchday_{as_of}")
+    """Export into one folder per date, so that a later export for it replaces the earlier one."""
+    out_dir = f"{work_dir(spark)}/matchday_{as_of}"
     return matchday_feature_export(spark, data_dir, out_dir, as_of).select("match_id", "date", "team1", "team2")

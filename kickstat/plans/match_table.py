@@ -12,12 +12,14 @@ its hash partitioning: one shuffle per side in total.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kickstat.functions.metrics import enrich_matches
 from kickstat.schema import COUNT_COLUMNS, PRICE_COLUMNS, RATINGS_COLUMNS
-from kickstat.session import read_table
+from kickstat.session import read_table, work_dir
 from kickstat.sources.aliases import alias_map, map_names
 from kickstat.sources.box_scores import conformed_results
 from kickstat.sources.ratings import current_ratings
@@ -111,6 +113,6 @@ def materialize_matches(spark: SparkSession, data_dir: str, table_path: str, as_
 
 
 def materialize_matches_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    from kickstat.session import fresh_path
-
-    return materialize_matches(spark, data_dir, fresh_path(spark, "saved_matches"))
+    """The saved match table of these feeds, kept in the work folder from one run to the next."""
+    feeds = uuid.uuid5(uuid.NAMESPACE_URL, data_dir).hex[:12]
+    return materialize_matches(spark, data_dir, f"{work_dir(spark)}/saved_matches_{feeds}")

@@ -90,7 +90,7 @@ def loss_change_importance_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rise in training squared loss of a boosted model when one feature is replaced by its mean."""
     rows = materialize(random_split(model_table(spark, data_dir)), "model_random_split")
     train = F.col("split") == "train"
-    gm, designed = fit_goal_model(rows, train, "boosted", {"max_rounds": 60}, scaling="standard")
+    gm, designed = fit_goal_model(rows, train, "boosted", scaling="standard")
     finite = rows.where(train).withColumns(
         {c: F.when(F.abs(F.col(c)) == float("inf"), F.lit(None)).otherwise(F.col(c)) for c in MODEL_FEATURES}
     )
@@ -244,7 +244,7 @@ def feature_importances(rows: DataFrame, train: F.Column) -> DataFrame:
     """Built-in importances of a 100-tree forest and a boosted model per target, z-scored features."""
     spark = rows.sparkSession
     forest, _ = fit_goal_model(rows, train, "forest", {"num_trees": 100}, scaling="standard")
-    boosted, _ = fit_goal_model(rows, train, "boosted", {"max_rounds": 60}, scaling="standard")
+    boosted, _ = fit_goal_model(rows, train, "boosted", scaling="standard")
     out = []
     for label, gm in (("random_forest", forest), ("boosted", boosted)):
         for t in TARGETS:

@@ -178,6 +178,7 @@ def straighten_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_value_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shape, missing and missing-or-infinite cells before ('raw') and after ('clean') dropping."""
-    raw = materialize(raw_model_rows(feature_backfill(saved_match_table(spark, data_dir))), "raw_model_rows")
+    backfill = materialize(feature_backfill(saved_match_table(spark, data_dir)), "backfill")
+    raw = raw_model_rows(backfill)
     clean = raw.na.drop(how="any").select(*MODEL_TABLE_COLUMNS)
     return S.missing_audit(raw, "raw").unionByName(S.missing_audit(clean, "clean"))

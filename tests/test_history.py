@@ -1,5 +1,4 @@
 import datetime as dt
-import math
 import random
 
 import pytest
@@ -97,7 +96,6 @@ def test_valid_history_roles(spark):
     m = m.withColumn("nsxg1", F.when(F.col("match_id") == 1, None).otherwise(F.col("nsxg1")))
     roles = {r.match_id: r.role for r in H.valid_history(m, d(5)).collect()}
     assert roles == {2: "fixture"}
-    assert math.isfinite(1.0)
 
 
 def test_last_ten_windows_are_ranks_of_longer_window(spark):

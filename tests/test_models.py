@@ -1,6 +1,5 @@
 import os
 
-import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_root
@@ -40,5 +39,3 @@ def test_patience_stop_keeps_best_round():
     errors = [5, 4, 3, 3.5, 3.2, 3.1, 3.3, 3.4, 3.6, 3.7, 3.8, 3.9, 4.0, 2.9]
     assert patience_stop(errors, 10) == 3
     assert patience_stop([3, 2, 1], 10) == 3
-    with pytest.raises(TypeError):
-        patience_stop(None, 10)

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kickstat.plans import features, match_table, reports
+from kickstat.session import read_table
 from kickstat.sources import box_scores, ratings
 
 
@@ -26,7 +27,10 @@ def test_reconcile_keeps_every_ratings_row(spark, odd_dir):
 
 def test_results_ingest_on_odd_tables(spark, odd_dir):
     res = box_scores.load_conformed_results(spark, odd_dir)
-    assert res.count() == res.dropDuplicates(["file_id", "date", "home_team", "away_team"]).count() or res.count() > 0
+    usable = {r.file_id for r in box_scores.usable_latest_files(read_table(spark, odd_dir, "box_files")).collect()}
+    assert {r.file_id for r in res.select("file_id").distinct().collect()} <= usable
+    dated = res.where(F.col("date").isNotNull())
+    assert dated.count() > 0 and dated.where(~F.col("date").between("1990-01-01", "2030-01-01")).isEmpty()
 
 
 def test_form_and_backtest_run(spark, small_dir, odd_dir):

@@ -88,6 +88,15 @@ def test_last_valid_date(spark):
     assert freshness.last_valid_date(df, ["date"]).first()[0] == dt.date(2020, 1, 2)
 
 
+def test_csv_files_are_matched_by_their_own_headers(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('match_id,spi1,spi2,team1\n1,10.5,20.5,"Red, ""old""\nTown "\n')
+    (tmp_path / "b.csv").write_text("extra,spi2,team1,spi1,match_id\nx,2.5, A,1.5,2\nx,,,,3\n")
+    from kickstat.sources.csv_feed import read_feed_csv
+
+    got = {r.match_id: (r.spi1, r.spi2, r.team1) for r in read_feed_csv(spark, str(tmp_path), RATINGS_SCHEMA).collect()}
+    assert got == {1: (10.5, 20.5, 'Red, "old"\nTown '), 2: (1.5, 2.5, " A"), 3: (None, None, None)}
+
+
 def test_csv_feed_round_trip_with_missing_column_and_bad_value(spark, tmp_path):
     from kickstat.sources.csv_feed import read_feed_csv, write_feed_csv
 
