@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 U64 = np.uint64
 BLOCK_BYTES = 1 << 20
+#: Rows that a Python worker changes and returns at once; Arrow batches hold more.
+BATCH_ROWS = 1000
 _RANDOM = np.random.default_rng(20240229)
 _BYTE_VALUES = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64) | U64(1)
 _BASE = 0x9E3779B97F4A7C15 | 1
@@ -138,12 +140,15 @@ def covered(n: int, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
 
 
 def with_column(rows: DataFrame, column: str, added: str, kind: str, change: Callable[[pa.Array], pa.Array]) -> DataFrame:
-    """Add (or replace) a column of SQL type ``kind`` computed from another one, an Arrow batch at a time."""
-    packed = rows.select(F.struct(*(c for c in rows.columns if c != added)).alias("row"), F.col(column).alias("own"))
+    """Add (or replace) a column of SQL type ``kind`` computed from another one, ``BATCH_ROWS`` rows at a time."""
+    packed = rows.select(F.struct(*rows.columns).alias("row"))
 
     def run(batches):
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column("row"), change(batch.column("own"))], ["row", added])
+            for first in range(0, batch.num_rows, BATCH_ROWS):
+                row = batch.column("row").slice(first, BATCH_ROWS)
+                yield pa.RecordBatch.from_arrays([row, change(row.field(column))], ["row", added])
 
     schema = f"row {packed.schema['row'].dataType.simpleString()}, {added} {kind}"
-    return packed.mapInArrow(run, schema).select("row.*", added)
+    kept = [F.col("row").getField(c).alias(c) for c in rows.columns if c != added]
+    return packed.mapInArrow(run, schema).select(*kept, added)
