@@ -81,19 +81,46 @@ def reconcile_feeds_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile_pairs(ratings, mapped).select("match_id", "file_id")
 
 
-def alias_coverage_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def unmatched_spellings(results: DataFrame, aliases: DataFrame, ratings: DataFrame) -> DataFrame:
     """Results-feed spellings whose mapped name is no ratings team, with the rows they appear in."""
-    results = conformed_results(read_table(spark, data_dir, "box_scores"), read_table(spark, data_dir, "box_files"))
-    amap = alias_map(read_table(spark, data_dir, "team_aliases"))
     sides = results.select(F.explode(F.array("home_team", "away_team")).alias("box_name"))
     counts = sides.where(F.col("box_name").isNotNull()).groupBy("box_name").agg(F.count(F.lit(1)).alias("n_rows"))
-    mapped = map_names(counts, amap, "box_name", "mapped_name")
-    raw = read_table(spark, data_dir, "ratings")
-    teams = raw.select(F.explode(F.array("team1", "team2")).alias("team")).distinct()
+    mapped = map_names(counts, alias_map(aliases), "box_name", "mapped_name")
+    teams = ratings.select(F.explode(F.array("team1", "team2")).alias("team")).distinct()
     unmatched = mapped.join(teams, mapped["mapped_name"] == teams["team"], "left_anti")
     return unmatched.select("box_name", "mapped_name", F.col("n_rows").cast("long"))
 
 
+def alias_coverage_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    results = conformed_results(read_table(spark, data_dir, "box_scores"), read_table(spark, data_dir, "box_files"))
+    return unmatched_spellings(results, read_table(spark, data_dir, "team_aliases"), read_table(spark, data_dir, "ratings"))
+
+
+def suggest_team_aliases(spellings: DataFrame, mapped: DataFrame, current: DataFrame) -> DataFrame:
+    """(box_name, team, votes): the ratings team that most likely hides behind each unmatched spelling.
+
+    Every results row with the spelling votes for the team that the ratings feed shows, on that date, against the same
+    opponent on the same side.  Equal votes go to the name first in code-point order; without votes, team is null.
+    """
+
+    def sides(rows: DataFrame, names: tuple[str, str], keys: tuple[str, str], name: str) -> DataFrame:
+        home = F.struct(F.lit("home").alias("side"), F.col(names[0]).alias(name), F.col(keys[1]).alias("opponent"))
+        away = F.struct(F.lit("away").alias("side"), F.col(names[1]).alias(name), F.col(keys[0]).alias("opponent"))
+        return rows.where("date is not null").select("date", F.inline(F.array(home, away)))
+
+    evidence = sides(mapped, ("home_team", "away_team"), ("home_key", "away_key"), "box_name").join(spellings, "box_name", "left_semi")
+    shown = sides(current, ("team1", "team2"), ("team1", "team2"), "team")
+    votes = evidence.join(shown, ["date", "side", "opponent"]).groupBy("box_name", "team").agg(F.count(F.lit(1)).alias("votes"))
+    best = votes.groupBy("box_name").agg(F.min(F.struct((-F.col("votes")).alias("order"), "team", "votes")).alias("best"))
+    return spellings.join(best, "box_name", "left").select("box_name", "best.team", F.coalesce("best.votes", F.lit(0)).cast("long").alias("votes"))
+
+
+def suggest_team_aliases_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    results = conformed_results(read_table(spark, data_dir, "box_scores"), read_table(spark, data_dir, "box_files"))
+    aliases, ratings = read_table(spark, data_dir, "team_aliases"), read_table(spark, data_dir, "ratings")
+    return suggest_team_aliases(unmatched_spellings(results, aliases, ratings), mapped_results(results, aliases), current_ratings(ratings))
+
+
 def materialize_matches(spark: SparkSession, data_dir: str, table_path: str, as_of: str = "2021-03-01") -> DataFrame:
     """The saved match table at ``table_path``, rebuilt and saved again when it is missing
     or when the feeds are stale on ``as_of`` (see ``staleness``)."""
