@@ -3,13 +3,13 @@ import os
 import random
 import re
 from collections import Counter
+from functools import cache
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from kickstat.llm import contexttree
-from kickstat.llm.contexttree import DEPTH, END, ContextTree, learn_contexts, score_texts, text_scores_job
+from kickstat.llm.contexttree import DEPTH, END, CrossingContexts, RangeTree, place_codes, score_texts, text_scores_job
 
 
 def plain_score(train, text, depth):
@@ -33,6 +33,7 @@ def plain_score(train, text, depth):
         a, b = counts[context, node, 0], counts[context, node, 1]
         return math.lgamma(a + 0.5) + math.lgamma(b + 0.5) - math.lgamma(a + b + 1) - math.log(math.pi), (a + 0.5) / (a + b + 1)
 
+    @cache
     def weighted(context, node):
         alone = estimate(context, node)[0]
         if len(context) == depth:
@@ -57,18 +58,31 @@ def plain_score(train, text, depth):
     return total
 
 
-def test_equals_the_definition(spark, monkeypatch):
-    monkeypatch.setattr(contexttree, "DEPTH", 2)
-    train = ["abracadabra", "banana", "", "cab", None]
-    tree = learn_contexts(spark.createDataFrame([(t,) for t in train], "text string"))
-    for text in (b"", b"banana", b"abc", b"zebra"):
-        got = tree.score(np.frombuffer(text, np.uint8), np.array([0, len(text)]))[0]
-        assert got == pytest.approx(plain_score([(t or "").encode() for t in train], text, 2), rel=1e-4)
+@pytest.mark.parametrize("depth", [2, DEPTH])
+def test_equals_the_definition(spark, depth):
+    train, texts = ["abracadabra", "banana", "", "cab", None], ["", "banana", "abc", "zebra"]
+    docs = spark.createDataFrame([(t, True) for t in train] + [(t, False) for t in texts], "text string, learn boolean")
+    got = {r.text: r.score for r in score_texts(docs, F.col("learn"), depth=depth).filter("not learn").collect()}
+    for text in texts:
+        assert got[text] == pytest.approx(plain_score([(t or "").encode() for t in train], text.encode(), depth), rel=1e-4)
 
 
-def test_next_byte_probabilities_add_up(spark):
-    tree = learn_contexts(spark.createDataFrame([("the cat sat on the mat " * 5,)], "text string"))
-    assert np.allclose((10.0 ** tree.table.astype(float)).sum(1), 1, atol=1e-4)
+def test_next_byte_probabilities_add_up():
+    learned = np.frombuffer(b"the cat sat on the mat " * 5, np.uint8)
+    codes, counts = np.unique(place_codes(learned, np.array([0, len(learned)]), DEPTH)[0], return_counts=True)
+    asked = np.unique(codes >> np.uint64(8))[:, None] << np.uint64(8) | np.arange(256, dtype=np.uint64)
+    n = np.zeros(asked.size)
+    n[np.searchsorted(asked.ravel(), codes)] = counts
+    tree = RangeTree(asked.ravel(), n, CrossingContexts(np.zeros(0, np.uint64), DEPTH))
+    assert np.allclose((10.0 ** tree.scores()).reshape(-1, 256).sum(1), 1, atol=1e-4)
+
+
+def test_rare_contexts_count_beside_much_other_text(spark):
+    # Made-up texts: a name that is seen twice, beside 400,000 bytes of other text.
+    rows = [("Xylqua Vrombek", True)] * 2 + [("Xylqua Vrombek", False)] + [("lorem ipsum dolor sit " * 900, True)] * 20
+    docs = spark.createDataFrame(rows, "text string, learn boolean")
+    row = score_texts(docs, F.col("learn")).filter("not learn").first()
+    assert row.bits_per_byte < 5
 
 
 def test_word_scores_equal_their_formula(spark):
