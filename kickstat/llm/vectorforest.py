@@ -2,6 +2,7 @@
 
 Each tree splits vectors at the median of a random projection, again and again.  Vectors near a split go to both sides, so a
 close pair is rarely parted, and several trees find what one missed.  Only vectors in one leaf are compared, exactly.
+A cell whose vectors lie about as close as linked ones is a leaf whatever its size, since any split would part links.
 The first splits are fitted on a sample and deal the vectors out to tasks; each task grows
 its part of the tree further on all its vectors.
 """
@@ -24,21 +25,30 @@ SAMPLE, TASK, LEAF = 10_000, 20_000, 250
 SPILL = 0.25
 
 
-def _split(x: np.ndarray, draw: np.random.Generator) -> tuple[np.ndarray, float, float]:
-    """A random direction, and the bounds above and below which vectors go right and left."""
+def _reach(cosine: float) -> float:
+    """The distance of two unit vectors with this cosine; a random projection parts them by as much on average (root mean square)."""
+    return math.sqrt(max(0.0, 2 - 2 * cosine))
+
+
+def _split(x: np.ndarray, draw: np.random.Generator, reach: float) -> tuple[np.ndarray, float, float] | None:
+    """A random direction, and the bounds above and below which vectors go right and left; None if they lie within ``reach``."""
+    if math.sqrt(float(x.var(axis=0).sum())) <= reach:
+        return None
     way = draw.normal(size=x.shape[1])
     seen = x @ way
-    middle, margin = float(np.median(seen)), SPILL * float(seen.std())
+    middle, margin = float(np.median(seen)), max(SPILL * float(seen.std()), reach / 2)
     return way, middle - margin, middle + margin
 
 
-def grow(sample: np.ndarray, depth: int, seed: int) -> list:
+def grow(sample: np.ndarray, depth: int, seed: int, reach: float) -> list:
     """The first ``depth`` levels of a tree, as nested (direction, low, high, left, right)."""
     if depth == 0 or len(sample) < 40:
         return []
-    way, low, high = _split(sample, np.random.default_rng(seed))
+    if (split := _split(sample, np.random.default_rng(seed), reach)) is None:
+        return []
+    way, low, high = split
     seen = sample @ way
-    return [way, low, high, grow(sample[seen <= high], depth - 1, 2 * seed + 1), grow(sample[seen >= low], depth - 1, 2 * seed + 2)]
+    return [way, low, high, grow(sample[seen <= high], depth - 1, 2 * seed + 1, reach), grow(sample[seen >= low], depth - 1, 2 * seed + 2, reach)]
 
 
 def cells(tree: list, x: np.ndarray, at: np.ndarray, name: int = 1) -> list[tuple[int, np.ndarray]]:
@@ -55,8 +65,8 @@ def close_pairs(x: np.ndarray, cosine: float, seed: int) -> np.ndarray:
     draw, out, todo = np.random.default_rng(seed), [np.zeros(0, np.int64)], [np.arange(len(x))]
     while todo:
         at = todo.pop()
-        if len(at) > LEAF:
-            way, low, high = _split(x[at], draw)
+        if len(at) > LEAF and (split := _split(x[at], draw, _reach(cosine))):
+            way, low, high = split
             seen = x[at] @ way
             parts = at[seen <= high], at[seen >= low]
             if max(map(len, parts)) < 0.9 * len(at):
@@ -66,7 +76,8 @@ def close_pairs(x: np.ndarray, cosine: float, seed: int) -> np.ndarray:
             i, j = np.nonzero(x[at[first : first + 1000]] @ x[at].T >= cosine)
             i, j = at[first + i], at[j]
             out.append((i * len(x) + j)[i < j])
-    codes = np.unique(np.concatenate(out))
+    codes = np.sort(np.concatenate(out))
+    codes = codes[np.concatenate([[True], codes[1:] != codes[:-1]])[: len(codes)]]
     return np.stack([codes // max(1, len(x)), codes % max(1, len(x))], 1)
 
 
@@ -89,7 +100,7 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.93, trees: int = 10, vec_
         for dims in set(sample["dims"].to_pylist()):
             own = np.array([x for d, x in zip(sample["dims"].to_pylist(), sample["x"].to_pylist()) if d == dims])
             own /= np.linalg.norm(own, axis=1)[:, None]
-            forests[dims] = [grow(own, levels, seed) for seed in range(trees)]
+            forests[dims] = [grow(own, levels, seed, _reach(cosine)) for seed in range(trees)]
 
     def deal(batches):
         for batch in batches:

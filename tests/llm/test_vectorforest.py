@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from kickstat.llm import vectorforest
-from kickstat.llm.vectorforest import link_vectors
+from kickstat.llm.vectorforest import close_pairs, link_vectors
 
 
 def made_up_vectors():
@@ -41,6 +41,17 @@ def test_links_against_brute_force(spark, monkeypatch, task):
     assert all(r.kept == (r.vec_id == r.component_id) for r in got.values())
 
 
+def test_large_group_of_near_vectors_keeps_its_links():
+    draw = np.random.default_rng(5)
+    x = np.concatenate([draw.normal(size=64) + 0.26 * draw.normal(size=(2000, 64)), draw.normal(size=(1000, 64))])
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    linked = int(np.triu(x @ x.T >= 0.93, 1).sum())
+    found = np.zeros((len(x), len(x)), bool)
+    for seed in range(3):
+        found[tuple(close_pairs(x, 0.93, seed).T)] = True
+    assert linked > 1_000_000 and found.sum() > 0.99 * linked
+
+
 def test_odd_vectors_and_empty_table(spark):
     nan, inf = float("nan"), float("inf")
     odd = [None, [], [0.0, 0.0], [nan, 1.0], [1.0, inf], [1.0, None], [1.0, 0.0, 0.0]]
