@@ -13,6 +13,8 @@ Texts are also scored by a plain unigram word model, as a base line.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -26,8 +28,8 @@ from kickstat.session import cut_lineage
 DEPTH = 6
 #: Texts, and characters of each, from which the ends of the ranges are drawn; they only balance the tasks.
 SAMPLE, SAMPLE_CHARS = 2000, 20_000
-#: Codes that a task holds before it counts them.
-CODES = 1 << 24
+#: Distinct codes that a task holds before it hands them on.
+CODES = 1 << 21
 #: Stands before and after each text; no UTF-8 text holds it.
 END = 0xFF
 _LN2 = np.log(2)
@@ -194,15 +196,18 @@ def learn_contexts(docs: DataFrame, text: str, ends: np.ndarray, depth: int) ->
     """Count the codes of all texts: a row per range with its codes, and the weighed contexts that cross the ends of ranges."""
 
     def count(batches):
-        held, size = [], 0
+        held = []
         for batch in batches:
-            held.append(_sorted_codes(batch.column(0), depth))
-            size += len(held[-1])
-            if size > CODES:
-                yield from _by_range(-1, np.concatenate(held), ends).to_batches()
-                held, size = [], 0
-        if size:
-            yield from _by_range(-1, np.concatenate(held), ends).to_batches()
+            for part in _counted_blocks(batch.column(0), depth):
+                held.append(part)
+                if sum(len(codes) for codes, _ in held) > 2 * CODES:
+                    held = [_merged(held)]
+                    if len(held[0][0]) > CODES:
+                        yield from _by_range(-1, held[0][0], ends, held[0][1]).to_batches()
+                        held = []
+        if held:
+            codes, counts = _merged(held)
+            yield from _by_range(-1, codes, ends, counts).to_batches()
 
     def merge(table: pa.Table) -> pa.Table:
         codes, counts, _ = _read(table)
@@ -229,13 +234,12 @@ def context_scores(rows: DataFrame, text: str, learned: DataFrame, crossing: Cro
     weighed = rows.sparkSession.sparkContext.broadcast(crossing)
 
     def ask(table: pa.Table) -> pa.Table:
-        codes = _distinct(_sorted_codes(table["row"].combine_chunks().field(text), depth))
+        codes, _ = _merged(list(_counted_blocks(table["row"].combine_chunks().field(text), depth)))
         return _by_range(table["bucket"][0].as_py(), codes, ends, np.zeros(len(codes), np.int64))
 
     def answer(table: pa.Table) -> pa.Table:
         codes, counts, at = _read(table)
-        # Rounded to 16 binary digits, an error of one in 100,000 at most that cancels out over a text.
-        scores = (RangeTree(codes, counts, weighed.value).scores().astype(np.float32).view(np.uint32) + np.uint32(128) >> np.uint32(8))[at]
+        scores = RangeTree(codes, counts, weighed.value).scores().astype(np.float32).view(np.uint32)[at]
         cuts = np.concatenate([[0], np.cumsum(table["n"].to_numpy())])
         out = pa.table({"span": table["span"], "bucket": table["bucket"], "n": table["n"], "scores": pa.array([_pack(scores[a:b]) for a, b in zip(cuts[:-1], cuts[1:])], pa.binary())})
         return out.filter(pc.greater_equal(out["bucket"], 0))
@@ -244,12 +248,8 @@ def context_scores(rows: DataFrame, text: str, learned: DataFrame, crossing: Cro
     return asked.union(learned).groupBy("span").applyInArrow(answer, "span int, bucket int, n long, scores binary")
 
 
-def _by_range(bucket: int, codes: np.ndarray, ends: np.ndarray, counts: np.ndarray | None = None) -> pa.Table:
-    """A row for each range that holds some of the codes; without ``counts``, codes may repeat and are counted."""
-    if counts is None:
-        codes.sort()
-        first = np.flatnonzero(np.concatenate([[True], codes[1:] != codes[:-1]]))
-        codes, counts = codes[first], np.diff(np.concatenate([first, [len(codes)]]))
+def _by_range(bucket: int, codes: np.ndarray, ends: np.ndarray, counts: np.ndarray) -> pa.Table:
+    """A row for each range that holds some of the codes, which are distinct and in order."""
     cuts = np.concatenate([[0], np.searchsorted(codes, ends), [len(codes)]])
     out = [{"span": i, "bucket": bucket, "n": int(b - a), "codes": _pack(codes[a:b]), "counts": _pack(counts[a:b])} for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
     return pa.Table.from_pylist(out, pa.schema([("span", pa.int32()), ("bucket", pa.int32()), ("n", pa.int64()), ("codes", pa.binary()), ("counts", pa.binary())]))
@@ -262,20 +262,21 @@ def _read(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return codes, np.bincount(at, counts, len(codes)), at
 
 
-def _distinct(codes: np.ndarray) -> np.ndarray:
-    return codes[np.concatenate([[True], codes[1:] != codes[:-1]])[: len(codes)]]
-
-
-def _sorted_codes(column: pa.Array, depth: int) -> np.ndarray:
-    """The codes of all places in the texts."""
+def _counted_blocks(column: pa.Array, depth: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The distinct codes of all places in the texts and their counts, a block of texts at a time."""
     data, starts = text_bytes(column)
-    out, done = np.empty(len(data) + len(starts) - 1, U64), 0
     for a, b in blocks(starts):
-        codes, _ = place_codes(data[starts[a] : starts[b]], starts[a : b + 1] - starts[a], depth)
-        out[done : done + len(codes)] = codes
-        done += len(codes)
-    out.sort()
-    return out
+        yield np.unique(place_codes(data[starts[a] : starts[b]], starts[a : b + 1] - starts[a], depth)[0], return_counts=True)
+
+
+def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct codes of all parts, with their counts added up."""
+    codes = np.concatenate([np.zeros(0, U64), *(codes for codes, _ in parts)])
+    counts = np.concatenate([np.zeros(0, np.int64), *(counts for _, counts in parts)])
+    order = np.argsort(codes, kind="stable")
+    codes, counts = codes[order], counts[order]
+    first = np.flatnonzero(np.concatenate([[True], codes[1:] != codes[:-1]])[: len(codes)])
+    return codes[first], np.add.reduceat(counts, first) if len(first) else counts
 
 
 def score_texts(docs: DataFrame, learn: Column, text: str = "text", depth: int = DEPTH) -> DataFrame:
@@ -325,9 +326,9 @@ def score_texts(docs: DataFrame, learn: Column, text: str = "text", depth: int =
         by_context = answers.filter(answers["scores"].is_valid()).sort_by("span")
         count, column, out = keys.answers(answers.filter(answers["scores"].is_null())), table["row"].combine_chunks().field(text), []
         data, starts = text_bytes(column)
-        known_codes = pa.array(_distinct(_sorted_codes(column, depth)))
+        known_codes = pa.array(_merged(list(_counted_blocks(column, depth)))[0])
         packed = [_unpack(x, n) for x, n in zip(by_context["scores"].to_pylist(), by_context["n"].to_pylist())]
-        scores = (np.concatenate([np.zeros(0, U64), *packed]).astype(np.uint32) << np.uint32(8)).view(np.float32)
+        scores = np.concatenate([np.zeros(0, U64), *packed]).astype(np.uint32).view(np.float32)
         floor = np.log10(total + 0.1 * (distinct + 1))
         for a, b, words in lower_words(column):
             c = count(words.hashes())

@@ -10,6 +10,7 @@ No piece goes on across a space that follows another character, so texts are cut
 from __future__ import annotations
 
 import os
+from array import array
 from functools import lru_cache
 
 import ahocorasick
@@ -56,23 +57,26 @@ class Pieces:
     def segment(self, text: str) -> list[int]:
         """Ids of the best segmentation of a text whose spaces are SPACE; ties go to the longer last piece."""
         n = len(text)
-        ending: list[list] = [[] for _ in range(n + 1)]
-        for end, match in self.automaton.iter(text):
-            ending[end + 1].append(match)  # longest first
-        best, last = [0.0] * (n + 1), [(1, None)] * (n + 1)
+        best, sizes, pieces = array("d", [0.0]), array("i", [0]), array("i", [-1])
+        matches = self.automaton.iter(text)
+        match = next(matches, None)
         for i in range(1, n + 1):
-            top, alone = float("-inf"), False
-            for size, piece, score in ending[i]:
+            top, last, which, alone = float("-inf"), 1, -1, False
+            while match and match[0] < i:  # the pieces that end here, longest first
+                size, piece, score = match[1]
                 alone = alone or size == 1
                 if best[i - size] + score > top:
-                    top, last[i] = best[i - size] + score, (size, piece)
+                    top, last, which = best[i - size] + score, size, piece
+                match = next(matches, None)
             if not alone and best[i - 1] + self.unknown > top:
-                top, last[i] = best[i - 1] + self.unknown, (1, None)
-            best[i] = top
+                top, last, which = best[i - 1] + self.unknown, 1, -1
+            best.append(top)
+            sizes.append(last)
+            pieces.append(which)
         out, at = [], n
         while at:
-            size, piece = last[at]
-            out += [piece] if piece is not None else [self.bytes_[b] for b in reversed(text[at - 1].encode())]
+            size, piece = sizes[at], pieces[at]
+            out += [piece] if piece >= 0 else [self.bytes_[b] for b in reversed(text[at - 1].encode())]
             at -= size
         return out[::-1]
 
@@ -98,41 +102,51 @@ def _stretches(data: np.ndarray, starts: np.ndarray) -> Spans:
     return Spans(data, starts, begin, np.append(begin[1:], len(data))[: len(begin)])
 
 
+def _encode(model: bytes, column: pa.Array) -> pa.Array:
+    (_, codes), (data, starts) = _loaded(model), text_bytes(column)
+    parts, sizes = [np.zeros(0, np.uint32)], [np.zeros(1, np.int64)]
+    for a, b in blocks(starts):
+        spans = _stretches(data[starts[a] : starts[b]], starts[a : b + 1] - starts[a])
+        ids, size = codes(spans)
+        parts.append(ids)
+        sizes.append(np.diff(np.concatenate([[0], np.cumsum(size)])[spans.first]))
+    return pa.ListArray.from_arrays(np.cumsum(np.concatenate(sizes)).astype(np.int32), np.concatenate(parts).astype(np.int32))
+
+
+def _decode(model: bytes, column: pa.Array) -> pa.Array:
+    pieces, _ = _loaded(model)
+    ids, cuts = column.flatten().to_numpy(zero_copy_only=False).astype(np.int64), np.concatenate([[0], np.cumsum(column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))])
+    out = []
+    for a, b in blocks(cuts):
+        own = ids[cuts[a] : cuts[b]]
+        whole = pieces.joined[gathered(pieces.begin[own], pieces.size[own])].tobytes()
+        ends = np.concatenate([[0], np.cumsum(pieces.size[own])])[cuts[a : b + 1] - cuts[a]].tolist()
+        out += [whole[x + 1 : y].decode("utf-8", "replace") for x, y in zip(ends[:-1], ends[1:])]
+    return pa.array(out, pa.string(), mask=column.is_null().to_numpy(zero_copy_only=False)) if len(out) else pa.array([], pa.string())
+
+
 def encode_pieces(docs: DataFrame, model: bytes, text: str = "text") -> DataFrame:
     """Add ``token_ids`` (array of int) to ``docs``, replacing a column of that name.
 
     ``model`` is the content of a SentencePiece model file that leaves text as it is (identity normalizer), puts a space before it and
-    has byte pieces.  Null and empty texts get an empty array.  All rows and other columns are kept.
+    has byte pieces.  Null and empty texts get an empty array.  All rows and other columns are kept.  A text without spaces takes about 16 bytes a character.
     """
-
-    def change(column: pa.Array) -> pa.Array:
-        (_, codes), (data, starts) = _loaded(model), text_bytes(column)
-        parts, sizes = [np.zeros(0, np.uint32)], [np.zeros(1, np.int64)]
-        for a, b in blocks(starts):
-            spans = _stretches(data[starts[a] : starts[b]], starts[a : b + 1] - starts[a])
-            ids, size = codes(spans)
-            parts.append(ids)
-            sizes.append(np.diff(np.concatenate([[0], np.cumsum(size)])[spans.first]))
-        return pa.ListArray.from_arrays(np.cumsum(np.concatenate(sizes)).astype(np.int32), np.concatenate(parts).astype(np.int32))
-
-    return with_column(docs, text, "token_ids", "array<int>", change)
+    return with_column(docs, text, "token_ids", "array<int>", lambda column: _encode(model, column))
 
 
 def decode_pieces(encoded: DataFrame, model: bytes, token_ids: str = "token_ids") -> DataFrame:
     """Add ``decoded`` (the text that ``token_ids`` stand for) to ``encoded``; null ids give null, no ids an empty text."""
+    return with_column(encoded, token_ids, "decoded", "string", lambda column: _decode(model, column))
+
+
+def encode_and_decode(docs: DataFrame, model: bytes, text: str = "text", added: str = "pieces") -> DataFrame:
+    """Add the struct ``added``: ``token_ids`` as ``encode_pieces`` gives them, and ``decoded``, what they stand for; both in one pass."""
 
     def change(column: pa.Array) -> pa.Array:
-        pieces, _ = _loaded(model)
-        ids, cuts = column.flatten().to_numpy(zero_copy_only=False).astype(np.int64), np.concatenate([[0], np.cumsum(column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))])
-        out = []
-        for a, b in blocks(cuts):
-            own = ids[cuts[a] : cuts[b]]
-            whole = pieces.joined[gathered(pieces.begin[own], pieces.size[own])].tobytes()
-            ends = np.concatenate([[0], np.cumsum(pieces.size[own])])[cuts[a : b + 1] - cuts[a]].tolist()
-            out += [whole[x + 1 : y].decode("utf-8", "replace") for x, y in zip(ends[:-1], ends[1:])]
-        return pa.array(out, pa.string(), mask=column.is_null().to_numpy(zero_copy_only=False)) if len(out) else pa.array([], pa.string())
+        ids = _encode(model, column)
+        return pa.StructArray.from_arrays([ids, _decode(model, ids)], ["token_ids", "decoded"])
 
-    return with_column(encoded, token_ids, "decoded", "string", change)
+    return with_column(docs, text, added, "struct<token_ids: array<int>, decoded: string>", change)
 
 
 def default_model() -> bytes:
@@ -144,5 +158,5 @@ def piece_ids_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its SentencePiece ids, their number, and whether decoding them gives the text again."""
     model = default_model()
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    decoded = decode_pieces(encode_pieces(docs, model), model)
-    return decoded.select("doc_id", F.size("token_ids").alias("n_tokens"), "token_ids", (F.col("decoded") == F.col("text")).alias("restored"))
+    encoded = encode_and_decode(docs, model).select("doc_id", "text", "pieces.*")
+    return encoded.select("doc_id", F.size("token_ids").alias("n_tokens"), "token_ids", (F.col("decoded") == F.col("text")).alias("restored"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import chain
 
 import numpy as np
 
@@ -16,40 +17,44 @@ class SpanCodes:
     Beyond ``most`` remembered spans it starts anew, which costs time but changes no result.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], most: int = 1 << 20):
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], most: int = 1 << 18):
         self.encode, self.most = encode, most
         self._clear()
 
     def _clear(self) -> None:
-        self.known, self.begin, self.size = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.known, self.begin, self.size = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int32)
         self.ids = np.zeros(0, np.uint32)
 
     def __call__(self, spans: Spans) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all spans end to end, and how many each span has."""
-        if len(self.known) > self.most:
+        if max(len(self.known), len(self.ids) >> 3) > self.most:
             self._clear()
-        keys = spans.hashes()
-        new, first = np.unique(keys, return_index=True)
-        missing = ~np.isin(new, self.known, assume_unique=True)
+        new, first, which = np.unique(spans.hashes(), return_index=True, return_inverse=True)
+        at = np.searchsorted(self.known, new)
+        missing = np.append(self.known, np.uint64(0))[at] != new
+        missing[at == len(self.known)] = True
         if missing.any():
-            whole, first = spans.data.tobytes(), first[missing]
-            sizes, ids = [], [self.ids]
-            for k in range(0, len(first), 5000):  # encoders return many small objects
-                part = first[k : k + 5000]
-                codes = self.encode([whole[a:b].decode("utf-8", "replace") for a, b in zip(spans.begin[part].tolist(), spans.end[part].tolist())])
-                sizes += map(len, codes)
-                ids.append(np.array([i for c in codes for i in c], np.uint32))
-            size = np.array(sizes)
-            known = np.concatenate([self.known, new[missing]])
-            order = np.argsort(known)
-            self.known = known[order]
-            self.begin = np.concatenate([self.begin, len(self.ids) + np.cumsum(size) - size])[order]
-            self.size = np.concatenate([self.size, size])[order]
-            self.ids = np.concatenate(ids)
-        at = np.searchsorted(self.known, keys)
+            self._learn(spans, new[missing], first[missing], at[missing])
+            at += np.cumsum(missing) - missing
+        at = at[which]
         size = self.size[at]
         return self.ids[gathered(self.begin[at], size)], size
 
+    def _learn(self, spans: Spans, keys: np.ndarray, first: np.ndarray, at: np.ndarray) -> None:
+        """Encode the spans ``first`` and enter their ids under ``keys`` before the places ``at``."""
+        whole = spans.data.tobytes()
+        sizes, ids = [], [self.ids]
+        for k in range(0, len(first), 5000):  # encoders return many small objects
+            part = first[k : k + 5000]
+            codes = self.encode([whole[a:b].decode("utf-8", "replace") for a, b in zip(spans.begin[part].tolist(), spans.end[part].tolist())])
+            sizes += map(len, codes)
+            ids.append(np.fromiter(chain.from_iterable(codes), np.uint32))
+        size = np.array(sizes, np.int32)
+        self.known = np.insert(self.known, at, keys)
+        self.begin = np.insert(self.begin, at, len(self.ids) + np.cumsum(size) - size)
+        self.size = np.insert(self.size, at, size)
+        self.ids = np.concatenate(ids)
+
 
 def gathered(begin: np.ndarray, size: np.ndarray) -> np.ndarray:
     """Indices begin, begin + 1, ... (``size`` of them) for each entry, end to end."""

@@ -3,7 +3,7 @@ import random
 import pytest
 import sentencepiece
 
-from kickstat.llm.pieces import Pieces, decode_pieces, default_model, encode_pieces
+from kickstat.llm.pieces import Pieces, decode_pieces, default_model, encode_and_decode, encode_pieces
 
 TEXTS = ["Hello world", "", None, " ", "  two  spaces ", "line\nbreak\ttab", "中文字符 and 😀 emoji", "\x00 control", "x" * 500, "naïve café ▁"[:-2], "a", "The quick brown fox jumps over the lazy dog. " * 20]
 
@@ -35,3 +35,9 @@ def test_round_trip(spark, model):
 
 def test_empty_table(spark, model):
     assert decode_pieces(encode_pieces(spark.createDataFrame([], "doc_id long, text string"), model), model).count() == 0
+
+
+def test_long_text_without_spaces(spark, model):
+    text = "".join(random.Random(1).choice("abcdeß中0123") for _ in range(1_000_000))
+    [row] = encode_and_decode(spark.createDataFrame([(text, 1)], "text string, pieces int"), model).collect()
+    assert row.pieces.decoded == text and 100_000 < len(row.pieces.token_ids) < 2_000_000
