@@ -304,7 +304,7 @@ def matchday_feature_export(spark: SparkSession, data_dir: str, out_dir: str, as
     (
         rows.coalesce(1)
         .write.mode("overwrite")
-        .option("header", True)
+        .options(header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
         .csv(out_dir)
     )

@@ -1,16 +1,13 @@
-"""Model jobs: fit goal models on the model table, score, evaluate and search.
+"""Model jobs: fit goal models on the model table, save, score and evaluate them.
 
 The model table is split by time: the last 3,000 rows are the holdout and
-the rest train (six contiguous folds for cross-validation).  Every fit is a
-Spark ML job on the distributed table; the driver only holds fitted trees.
+the rest train (six contiguous folds for cross-validation).  The search over
+families and parameters is in ``search``.
 """
 
 from __future__ import annotations
 
-import random
-from concurrent.futures import ThreadPoolExecutor
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kickstat.functions import betting as B
@@ -46,10 +43,11 @@ def _goal_job(family: str, params: dict | None = None):
 
 
 random_forest_goals_job = _goal_job("forest", {"num_trees": 100})
-extra_trees_goals_job = _goal_job("extra_trees", {"num_trees": 100, "max_depth": 10, "min_leaf": 5})
+extra_trees_goals_job = _goal_job("extra_trees")
 boosted_goals_job = _goal_job("boosted")
 robust_boosted_goals_job = _goal_job("robust_boosted")
 poisson_boosted_goals_job = _goal_job("poisson_boosted")
+neural_goals_fit_job = _goal_job("network")
 
 
 def batch_score_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,98 +144,30 @@ def cross_validate_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return cross_validate_rows(rows, "forest", {"num_trees": 50, "max_depth": 8})
 
 
-SEARCH_SPACES = {
-    # Parameter ranges for each family; every sampled value takes effect.
-    "forest": {"num_trees": ("int", 100, 1000), "max_depth": ("int", 2, 20), "min_leaf": ("int", 1, 20)},
-    "extra_trees": {"num_trees": ("int", 100, 1000), "max_depth": ("int", 2, 20), "min_leaf": ("int", 1, 20)},
-    "boosted": {"step": ("float", 0.025, 0.5), "max_depth": ("int", 2, 10)},
-    "robust_boosted": {"step": ("float", 0.01, 0.8), "max_depth": ("int", 1, 10)},
-    "poisson_boosted": {"step": ("float", 0.01, 0.8), "max_depth": ("int", 1, 6), "min_leaf": ("int", 1, 20)},
-}
-
-
-def sample_params(space: dict, rng: random.Random) -> dict:
-    out = {}
-    for k, (kind, lo, hi) in space.items():
-        out[k] = rng.randint(lo, hi) if kind == "int" else round(rng.uniform(lo, hi), 4)
-    return out
+FAMILIES = {"boosted_goals": "boosted", "robust_boosted_goals": "robust_boosted", "poisson_boosted_goals": "poisson_boosted",
+            "extra_trees_goals": "extra_trees", "neural_goals_fit": "network"}
 
 
-def hyperparameter_search_rows(rows: DataFrame, n_trials: int = 50, seed: int = 0, families=None,
-                               parallelism: int = 4) -> DataFrame:
-    """Seeded random search: ``n_trials`` configurations per family, each scored by six-fold CV.
-    Trials run concurrently as independent Spark jobs.  One row per trial."""
-    families = families or list(SEARCH_SPACES)
-    rng = random.Random(seed)
-    trials = []
-    for fam in families:
-        for i in range(n_trials):
-            trials.append((fam, i, sample_params(SEARCH_SPACES[fam], rng)))
+def save_goal_models(rows: DataFrame, root: str) -> DataFrame:
+    """Train all five families on the training rows, save each under its name in ``root``, and score the holdout with
+    the trained and the reloaded model.  Without training rows the result is empty."""
     spark = rows.sparkSession
+    out = spark.createDataFrame([], "family string, match_id long, score1_pred double, score2_pred double, same boolean")
+    if rows.where(F.col("split") == "train").isEmpty():
+        return out
+    holdout = rows.where(F.col("split") == "holdout")
+    for name, family in FAMILIES.items():
+        model, _ = fit_goal_model(rows, F.col("split") == "train", family)
+        model.save(root, name)
+        before = model.predict(holdout).select("match_id", F.struct("score1_pred", "score2_pred").alias("before"))
+        again = GoalModel.load(spark, root, name).predict(holdout).join(before, "match_id")
+        same = F.struct("score1_pred", "score2_pred") == F.col("before")
+        out = out.union(again.select(F.lit(name), "match_id", "score1_pred", "score2_pred", same))
+    return out
 
-    def run(trial):
-        fam, i, params = trial
-        cv = cross_validate_rows(rows, fam, params).where(F.col("fold").isNull()).first()
-        return (fam, i, float(cv["mae"]), {k: str(v) for k, v in params.items()}, float(cv["mae"]), float(cv["deviance"]),
-                float(cv["rmse"]), float(cv["return_1x2"] or 0.0), float(cv["return_ou"] or 0.0))
-
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        results = list(pool.map(run, trials))
-    schema = ("family string, trial_id bigint, loss double, params map<string,string>, mae double, deviance double, "
-              "rmse double, return_1x2 double, return_ou double")
-    return spark.createDataFrame(results, schema)
-
-
-def hyperparameter_search_job(spark: SparkSession, data_dir: str, n_trials: int = 50) -> DataFrame:
-    rows = split_model_table(spark, data_dir)
-    return materialize(hyperparameter_search_rows(rows, n_trials), "trials")
-
-
-def best_trial(trials: DataFrame) -> DataFrame:
-    """Per family the trial with the smallest loss; the smallest trial_id wins ties; null losses never win."""
-    ranked = trials.where(F.col("loss").isNotNull() & ~F.isnan("loss"))
-    best = ranked.groupBy("family").agg(F.min_by(F.struct(*trials.columns), F.struct("loss", "trial_id")).alias("b"))
-    return best.select("b.*")
-
-
-def model_leaderboard(trials: DataFrame) -> DataFrame:
-    """Best trial of each family with its metrics, ranked by MAE (ties by family name)."""
-    best = best_trial(trials)
-    # One row per family: a handful of rows, so the global window is small.
-    rank = F.rank().over(Window.orderBy("mae"))
-    return best.select("family", "mae", "deviance", "rmse", "return_1x2", "return_ou", rank.cast("int").alias("rank")).orderBy("mae", "family")
-
-
-def model_leaderboard_job(spark: SparkSession, data_dir: str, n_trials: int = 50) -> DataFrame:
-    return model_leaderboard(hyperparameter_search_job(spark, data_dir, n_trials))
-
-
-def model_search_job(spark: SparkSession, data_dir: str, n_trials: int = 50) -> DataFrame:
-    """Whole selection job: search every family, refit the winner on all training rows,
-    score the holdout and return the leaderboard with the winner's holdout MAE."""
-    rows = split_model_table(spark, data_dir)
-    trials = materialize(hyperparameter_search_rows(rows, n_trials), "trials")
-    board = materialize(model_leaderboard(trials), "leaderboard")
-    winner = board.orderBy("rank", "family").first()
-    best = best_trial(trials).where(F.col("family") == winner["family"]).first()
-    params = {k: (float(v) if "." in v else int(v)) for k, v in best["params"].items()}
-    model, designed = fit_goal_model(rows, F.col("split") == "train", winner["family"], params)
-    scored = model.predict(designed.where(F.col("split") == "holdout"), designed=True)
-    holdout_mae = goal_metrics(scored, PRED_PAIRS).select(F.col("mae").alias("holdout_mae"))
-    return board.join(F.broadcast(holdout_mae.withColumn("family", F.lit(winner["family"]))), "family", "left")
-
-
-def neural_goals_fit_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Holdout predictions of a two-hidden-layer network trained with early stopping."""
-    from kickstat.models.goals import add_validation_tail, scaled_design
-    from kickstat.models.neural import fit_network
 
-    rows = split_model_table(spark, data_dir)
-    train = F.col("split") == "train"
-    designed, _ = scaled_design(rows, train)
-    designed = materialize(add_validation_tail(designed, train), "nn_design")
-    model = fit_network(designed.where(train))
-    return model.predict(designed.where(F.col("split") == "holdout"))
+def save_goal_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return save_goal_models(split_model_table(spark, data_dir), fresh_path(spark, "models"))
 
 
 def feature_importances(rows: DataFrame, train: F.Column) -> DataFrame:

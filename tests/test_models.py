@@ -34,7 +34,7 @@ def test_forest_beats_the_training_mean(spark):
 
 
 def test_patience_stop_keeps_best_round():
-    from kickstat.models.goals import patience_stop
+    from kickstat.models.trees import patience_stop
 
     errors = [5, 4, 3, 3.5, 3.2, 3.1, 3.3, 3.4, 3.6, 3.7, 3.8, 3.9, 4.0, 2.9]
     assert patience_stop(errors, 10) == 3

@@ -8,13 +8,14 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from kickstat.functions.evaluation import clip_rate, goal_metrics
-from kickstat.models.goals import add_validation_tail, fit_boosted
-from kickstat.models.neural import fit_network, init_weights, loss_and_grad
+from kickstat.models.goals import add_validation_tail, fit_tree_family
+from kickstat.models.neural import Network, NetworkFit, NetworkSettings, train_networks
 from kickstat.operators import history as H
 from kickstat.operators import stats as S
 from kickstat.operators.neighbors import nearest_earlier
 from kickstat.plans.features import OUTCOMES, matchup_features, mean_impute, similar_means
-from kickstat.plans.modeling import best_trial, fold_returns, model_leaderboard
+from kickstat.plans.modeling import fold_returns
+from kickstat.plans.search import best_trial, model_leaderboard
 
 DAY = dt.date(2020, 5, 1)
 
@@ -115,28 +116,34 @@ def test_validation_tail_is_the_last_sixth_without_a_sort_on_the_driver(spark):
     assert "TakeOrdered" not in flagged._jdf.queryExecution().executedPlan().toString()
 
 
-def test_boosting_goes_on_past_the_first_rounds_and_keeps_the_best(spark):
+def test_boosting_goes_on_while_it_gains_and_keeps_the_best(spark):
     rows = add_validation_tail(_line(spark), F.lit(True))
-    short, long = (fit_boosted(rows, "score1", first_rounds=n, step=0.3, max_depth=2) for n in (5, 160))
-    assert short.getNumTrees == long.getNumTrees > 5
+    short, long = (fit_tree_family(rows, "boosted", {"trees": n, "step": 0.3, "max_depth": 2})["score1"] for n in (150, 400))
+    assert len(short.trees) == len(long.trees) > 5
     a, b = (m.transform(rows).agg(F.sum("score1_raw")).first()[0] for m in (short, long))
     assert a == pytest.approx(b)
     error = short.transform(rows).agg(F.avg(F.abs(F.col("score1") - F.col("score1_raw")))).first()[0]
     assert error < 0.1
 
 
-def test_network_trains_on_partitions_as_on_all_rows_at_once(spark):
-    rows = add_validation_tail(_line(spark), F.lit(True))
+def test_network_trains_in_tasks_as_in_one_place(spark):
+    rows = add_validation_tail(_line(spark), F.lit(True)).withColumn("part", F.col("is_validation").cast("int"))
     data = rows.orderBy("idx").collect()
     x, y = np.array([r.features.toArray() for r in data]), np.array([[r.score1, r.score2] for r in data])
-    params = init_weights(2, [8], 0, tuple(y[:200].mean(0)))
-    first, second, losses = [0.0] * 4, [0.0] * 4, []
+    settings = NetworkSettings((8,), "tanh", learning_rate=0.05, batch=1000, epochs=60, patience=None)
+    plain, first, second, losses = Network.new(settings, 2, tuple(y.mean(0)), 0), 0.0, 0.0, []
     for epoch in range(1, 61):
-        losses.append(loss_and_grad(params, x[200:], y[200:], "tanh", "mse")[0] / 40)
-        grads = [g / 200 for g in loss_and_grad(params, x[:200], y[:200], "tanh", "mse")[1]]
-        first = [0.9 * m + 0.1 * g for m, g in zip(first, grads)]
-        second = [0.999 * v + 0.001 * g * g for v, g in zip(second, grads)]
-        params = [p - 0.05 * m / (1 - 0.9**epoch) / (np.sqrt(v / (1 - 0.999**epoch)) + 1e-8) for p, m, v in zip(params, first, second)]
-    model = fit_network(rows.repartition(5), hidden=[8], activation="tanh", learning_rate=0.05, max_epochs=60)
-    assert model.history == pytest.approx(losses)
+        losses.append(plain.loss(x[200:], y[200:]) / 40)
+        grad = plain.gradient(x[:200], y[:200])
+        grad *= min(1, 5 / np.linalg.norm(grad))
+        first, second = 0.9 * first + 0.1 * grad, 0.999 * second + 0.001 * grad**2
+        plain.weights = plain.weights - 0.05 * first / (1 - 0.9**epoch) / (np.sqrt(second / (1 - 0.999**epoch)) + 1e-8)
+    [kept] = train_networks(rows.repartition(5), [NetworkFit(settings, 1)], (60,))
+    assert kept[60].weights == pytest.approx(plain.weights, abs=1e-3)
     assert min(losses) < 0.2 * losses[0]
+
+
+def test_infinite_value_removes_its_row_and_no_other(spark):
+    rows = [(i, float(i % 5), 1.0) for i in range(40)] + [(40, float("inf"), 1.0), (41, 500.0, 1.0), (42, 2.0, float("-inf")), (43, float("nan"), 1.0)]
+    flags = S.sigma_outlier_flags(spark.createDataFrame(rows, "match_id long, a double, b double"), ["a", "b"])
+    assert sorted(r.match_id for r in flags.where("not kept").collect()) == [40, 41, 42, 43]
