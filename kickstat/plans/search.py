@@ -32,7 +32,7 @@ from kickstat.session import cut_lineage, work_dir
 FOLDS, GENERATIONS, PER_GENERATION = 6, 2, 5
 #: Numbers of trees, and of epochs, after which a fit is scored.
 TREE_STAGES = {"extra_trees": (10, 20, 30, 40, 50)}
-BOOST_STAGES, EPOCH_STAGES = (5, 10, 15, 20, 25), (5, 10, 20, 30, 40)
+BOOST_STAGES, EPOCH_STAGES = (3, 6, 9, 12, 15), (5, 10, 15, 20, 30)
 #: The range of each parameter: from, to, and whether it is an int, a float or a float on a log scale; or the values it can have.
 SPACES = {
     "boosted": {"step": (0.025, 0.5, "log"), "max_depth": (2, 5, "int"), "min_leaf": (1, 60, "int"), "row_share": (0.5, 1.0, "float"), "tree_features": (0.5, 1.0, "float")},
