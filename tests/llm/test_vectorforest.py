@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from kickstat.llm import vectorforest
-from kickstat.llm.vectorforest import close_pairs, link_vectors
+from kickstat.llm.vectorforest import link_vectors
 
 
 def made_up_vectors():
@@ -17,10 +17,10 @@ def made_up_vectors():
     return rows
 
 
-@pytest.mark.parametrize("task", [20_000, 100])
-def test_links_against_brute_force(spark, monkeypatch, task):
-    monkeypatch.setattr(vectorforest, "TASK", task)
-    monkeypatch.setattr(vectorforest, "LEAF", 60)
+@pytest.mark.parametrize("leaf, block", [(4_000, 10_000), (100, 10_000), (300, 40)])
+def test_links_against_brute_force(spark, monkeypatch, leaf, block):
+    monkeypatch.setattr(vectorforest, "LEAF", leaf)
+    monkeypatch.setattr(vectorforest, "BLOCK", block)
     rows = made_up_vectors()
     table = spark.createDataFrame([(i, [float(v) for v in x], l, "x") for i, (x, l) in enumerate(rows)], "vec_id long, embedding array<double>, label int, component_id string")
     x = np.array([r[0] for r in rows])
@@ -41,15 +41,16 @@ def test_links_against_brute_force(spark, monkeypatch, task):
     assert all(r.kept == (r.vec_id == r.component_id) for r in got.values())
 
 
-def test_large_group_of_near_vectors_keeps_its_links():
+def test_large_group_of_near_vectors_keeps_its_links(spark, monkeypatch):
+    monkeypatch.setattr(vectorforest, "LEAF", 250)
+    monkeypatch.setattr(vectorforest, "BLOCK", 900)
     draw = np.random.default_rng(5)
     x = np.concatenate([draw.normal(size=64) + 0.26 * draw.normal(size=(2000, 64)), draw.normal(size=(1000, 64))])
     x /= np.linalg.norm(x, axis=1)[:, None]
-    linked = int(np.triu(x @ x.T >= 0.93, 1).sum())
-    found = np.zeros((len(x), len(x)), bool)
-    for seed in range(3):
-        found[tuple(close_pairs(x, 0.93, seed).T)] = True
-    assert linked > 1_000_000 and found.sum() > 0.99 * linked
+    linked = (x @ x.T >= 0.93).sum(1) - 1
+    table = spark.createDataFrame([(i, v, 1) for i, v in enumerate(x.tolist())], "vec_id long, embedding array<double>, label int")
+    found = np.array([r.n_links for r in link_vectors(table, 0.93).orderBy("vec_id").collect()])
+    assert linked.sum() > 2_000_000 and (found <= linked).all() and found.sum() > 0.99 * linked.sum()
 
 
 def test_odd_vectors_and_empty_table(spark):
