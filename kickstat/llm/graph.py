@@ -43,10 +43,10 @@ def name_groups(members: DataFrame, edges: DataFrame) -> DataFrame:
     """Name each class by the smallest id that it is connected with.
 
     ``members`` has a row (class, id) per item, ``edges`` connect classes.  Returns ``class`` and ``component_id``, which is null only if no
-    connected item has an id.
+    connected item has an id, and ``group_class``, the smallest class it is connected with.
     """
     labels = components(edges)
     classes = members.toDF("class", "id").groupBy("class").agg(F.min("id").alias("least"))
     classes = classes.join(labels, classes["class"] == labels.node, "left").select("class", "least", F.coalesce("component", "class").alias("label"))
     smallest = classes.groupBy("label").agg(F.min("least").alias("component_id"))
-    return classes.join(smallest, "label").select("class", "component_id")
+    return classes.join(smallest, "label").select("class", "component_id", F.col("label").alias("group_class"))

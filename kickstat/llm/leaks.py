@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kickstat.llm.textblocks import Words, blocks, prefix_sums, run_hashes, text_bytes, with_column
+from kickstat.llm.textblocks import Words, blocks, packed, prefix_sums, run_hashes, text_bytes, unpacked, with_column
 
 SEED = 3
 #: A run of words is rare when it is expected less often than once in so many places.
@@ -88,19 +88,19 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, share: float = 0.5, text:
     null or empty items are never found; items that repeat are all reported.  All rows of ``docs`` and their other columns are kept; a column named
     ``leaks`` is replaced.  An item is reported once per text, where it fits best.
     """
-    docs = docs.withColumn("leaks", F.array().cast(LEAK))
+    found = packed(docs, text).withColumn("leaks", F.array().cast(LEAK))
     items = benchmark.select(F.col(item_id).cast("long").alias("id"), F.col(item_text).cast("string").alias("body")).filter("body is not null")
     passes = -(-items.count() // ITEMS)
     for turn in range(passes):
         part = items.filter(F.pmod(F.xxhash64("id", "body"), F.lit(passes)) == turn).toArrow()
-        docs = _with_leaks(docs, part, share, text)
-    return docs
+        found = _with_leaks(found, docs, part, share, text)
+    return found.select(*[c for name, c in unpacked(docs.columns, text).items() if name != "leaks"], "leaks")
 
 
-def _with_leaks(docs: DataFrame, part: pa.Table, share: float, text: str) -> DataFrame:
+def _with_leaks(found: DataFrame, docs: DataFrame, part: pa.Table, share: float, text: str) -> DataFrame:
     items, ids = Words(*text_bytes(part["body"]), lower=True), part["id"].to_pylist()
     if not len(items.begin):
-        return docs
+        return found
     words, seeds = items.hashes(), _seeds(items, docs, text)
 
     def search(column: pa.Array) -> pa.Array:
@@ -140,7 +140,7 @@ def _with_leaks(docs: DataFrame, part: pa.Table, share: float, text: str) -> Dat
             out += [[{"item_id": ids[i], "score": s, "begin": x, "end": y} for i, (s, x, y) in sorted(found.items())] for found in best]
         return pa.array(out, _LEAK_ARROW)
 
-    more = with_column(docs, text, "_more", LEAK, search)
+    more = with_column(found, text, "_more", LEAK, search)
     return more.withColumn("leaks", F.concat("leaks", "_more")).drop("_more")
 
 

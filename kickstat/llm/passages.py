@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructType
 
 from kickstat.llm.keycounts import SENT, Keys, per_bucket, ranges, with_bucket
 from kickstat.llm.textblocks import Words, blocks, covered, prefix_sums, run_hashes, text_bytes
@@ -58,7 +59,8 @@ def drop_repeated_passages(docs: DataFrame, window: int = 35, text: str = "text"
     docs = docs.drop(*added)
     spans = ranges(docs.sparkSession)
     anchors, wholes, anchor = Keys(spans, short=True), Keys(spans), window - PERIOD + 1
-    rows = with_bucket(docs.select(F.struct(*docs.columns).alias("row")), "row")
+    shape = docs.schema.toNullable()  # what Arrow functions return
+    rows = with_bucket(docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).cast(shape).alias("row")), "row")
 
     def parts(table: pa.Table):
         data, starts = text_bytes(table["row"].combine_chunks().field(text))
@@ -104,7 +106,7 @@ def drop_repeated_passages(docs: DataFrame, window: int = 35, text: str = "text"
 
     repeated = anchors.totals(rows.groupBy("bucket").applyInArrow(send_anchors, SENT))
     twice = wholes.totals(per_bucket(rows, repeated, send_windows, SENT))
-    schema = f"row {rows.schema['row'].dataType.simpleString()}, kept_text string, n_words long, n_removed long, removed_spans array<array<long>>"
+    schema = StructType().add("row", shape).add("kept_text", "string").add("n_words", "long").add("n_removed", "long").add("removed_spans", ArrayType(ArrayType(LongType())))
     return per_bucket(rows, twice, clean, schema).select("row.*", *added)
 
 

@@ -92,14 +92,15 @@ def linked_sets(sets: list[np.ndarray], sizes: np.ndarray, percent: int) -> np.n
 
 
 def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 75, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per document with its group of near copies: ``doc_id``, ``n_shingles``, ``component_id``, ``text_hash``.
+    """One row per document with its group of near copies: ``doc_id``, ``n_shingles``, ``component_id``, ``text_hash``, ``group_hash``.
 
     Words are runs of characters other than ASCII white space, with A-Z in lower case.  A document's set holds
     its distinct runs of ``length`` words, or all its words as one run if it has fewer.  Documents are linked when 100 * intersection
     >= percent * union; ``component_id`` is the smallest id reachable by links.  Documents without words (null
     and empty texts too) are linked with nothing.  Repeated rows and ids are kept; a null id is never a
-    ``component_id`` of others.  ``text_hash`` (Spark's xxhash64 of the text) tells rows with the same id apart.  Other
-    columns are ignored.
+    ``component_id`` of others.  ``text_hash`` (Spark's xxhash64 of the text) tells rows with the same id apart.
+    ``group_hash`` names the group by its texts, so that unrelated texts under one id stay apart; it is null for texts that share too little
+    with any other.  Other columns are ignored.
     """
     keys = Keys(ranges(docs.sparkSession), short=True)
     rows = with_bucket(docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"), F.xxhash64(F.col(text).cast("string")).alias("text_hash")), "doc_id", "text_hash")
@@ -135,7 +136,7 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 75, doc_id:
     sets = cut_lineage(per_bucket(rows, counted, settle, "doc_id long, text_hash long, n_shingles long, digest long, grams binary"))
     links = _similar(sets.filter("grams is not null").select("digest", "n_shingles", "grams").dropDuplicates(["digest"]), percent)
     named = name_groups(sets.filter("digest is not null").select("digest", "doc_id"), links).withColumnRenamed("class", "digest")
-    return sets.join(named, "digest", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "text_hash")
+    return sets.join(named, "digest", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "text_hash", F.col("group_class").alias("group_hash"))
 
 
 def _similar(sets: DataFrame, percent: int) -> DataFrame:
@@ -183,4 +184,4 @@ def _similar(sets: DataFrame, percent: int) -> DataFrame:
 
 def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: the size of its set of five-word runs and the smallest id among its near copies (Jaccard 0.75)."""
-    return near_duplicates(spark.read.parquet(f"{data_dir}/documents.parquet")).drop("text_hash")
+    return near_duplicates(spark.read.parquet(f"{data_dir}/documents.parquet")).drop("text_hash", "group_hash")

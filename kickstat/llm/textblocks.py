@@ -13,8 +13,9 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
 U64 = np.uint64
 BLOCK_BYTES = 1 << 20
@@ -139,9 +140,20 @@ def covered(n: int, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
     return np.cumsum(steps[:n]) > 0
 
 
+def packed(rows: DataFrame, *own: str) -> DataFrame:
+    """The columns ``own``, and all others as one struct ``rest``, so that columns added later cannot clash with them."""
+    rest = [F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(rows.columns) if c not in own]
+    return rows.select(*own, F.struct(F.lit(0).alias("none"), *rest).alias("rest"))
+
+
+def unpacked(columns: list[str], *own: str) -> dict[str, Column]:
+    """The original ``columns`` by name, as expressions over rows that ``packed`` made."""
+    return {c: F.col(c if c in own else f"rest.c{i}").alias(c) for i, c in enumerate(columns)}
+
+
 def with_column(rows: DataFrame, column: str, added: str, kind: str, change: Callable[[pa.Array], pa.Array]) -> DataFrame:
     """Add (or replace) a column of SQL type ``kind`` computed from another one, ``BATCH_ROWS`` rows at a time."""
-    packed = rows.select(F.struct(*rows.columns).alias("row"))
+    whole = rows.select(F.struct(*[F.col(f"`{c}`") for c in rows.columns]).alias("row"))
 
     def run(batches):
         for batch in batches:
@@ -149,6 +161,6 @@ def with_column(rows: DataFrame, column: str, added: str, kind: str, change: Cal
                 row = batch.column("row").slice(first, BATCH_ROWS)
                 yield pa.RecordBatch.from_arrays([row, change(row.field(column))], ["row", added])
 
-    schema = f"row {packed.schema['row'].dataType.simpleString()}, {added} {kind}"
+    schema = StructType().add("row", rows.schema.toNullable()).add(added, DataType.fromDDL(kind))
     kept = [F.col("row").getField(c).alias(c) for c in rows.columns if c != added]
-    return packed.mapInArrow(run, schema).select(*kept, added)
+    return whole.mapInArrow(run, schema).select(*kept, added)

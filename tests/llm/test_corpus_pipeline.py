@@ -1,6 +1,8 @@
 import os
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from kickstat.llm.pieces import decode_pieces, default_model
 
@@ -26,6 +28,26 @@ def test_stages_drop_what_they_should_and_keep_the_rest(spark, tmp_path):
     assert left[302] + " " + passage == special[302] and passage + " " + left[303] == special[303]
 
 
+def test_unrelated_texts_under_one_id_stay(spark):
+    texts = ["one two three four five six seven", "red blue green white black grey pink", "red blue green white black grey pink", "", None]
+    docs = spark.createDataFrame([(7, texts[0], "a"), (7, texts[1], "b"), (8, texts[2], "c"), (None, texts[1], "d"), (1, texts[3], "e"), (2, texts[4], "f"), (2, texts[4], "f")], "doc_id long, text string, row_hash string")
+    got = corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()
+    assert sorted(r.row_hash for r in got) == ["a", "b", "e", "f"]
+
+
+def test_columns_named_like_added_ones_pass_all_stages_unchanged(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    names = ["score", "leaks", "_more", "_hash", "row_hash", "n_words", "n_removed", "kept_text", "removed_spans", "rest", "row", "bucket", "a b.c"]
+    for name in names:
+        docs = docs.withColumn(name, F.concat(F.lit(name), F.col("doc_id")))
+    for _, stage in corpus_pipeline.STAGES:
+        before, docs = docs, stage(spark, docs, folder)
+        assert docs.columns[: len(before.columns)] == before.columns
+    rows = docs.drop("text", "token_ids").collect()
+    assert len(rows) > 100 and all(r[name] == f"{name}{r.doc_id}" for r in rows for name in names)
+
+
 def test_stages_on_an_empty_table(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     docs = spark.read.parquet(f"{folder}/documents.parquet").limit(0)
