@@ -11,41 +11,51 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kickstat.llm import leaks, passages, pieces, quality, shinglejoin
+from kickstat.llm.textblocks import packed, unpacked
 from kickstat.session import fresh_path
 
+OWN = "doc_id", "text"
+
 
 def reject_poor_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier scores below 0.3."""
+    """Drop documents that the quality classifier scores below 0.3; null texts are judged as empty ones, repeated rows alike."""
     model = quality.fit_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return quality.score_quality(docs, model).filter("score >= 0.3").select(*docs.columns)
+    return quality.score_quality(packed(docs, *OWN), model).filter("score >= 0.3").select(*unpacked(docs.columns, *OWN).values())
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of near copies, keep the document with the smallest id; of rows without any id, one per distinct text."""
-    members = shinglejoin.near_duplicates(docs)
-    group = ["component_id", F.when(F.col("component_id").isNull(), F.col("text_hash"))]
-    stay = members.groupBy(*group).agg(F.min(F.struct("doc_id", "text_hash")).alias("first")).select("first.*")
-    hashed = docs.withColumn("_hash", F.xxhash64("text"))
-    kept = hashed.join(stay, hashed.doc_id.eqNullSafe(stay.doc_id) & (hashed["_hash"] == stay.text_hash), "left_semi")
-    return kept.dropDuplicates(["doc_id", "_hash"]).select(*docs.columns)
+    """Of near copies, keep the document with the smallest id; a missing id counts as the largest.
+
+    Unrelated texts stay, whether or not they have the same id, and so do documents without words.  Of rows with equal id and text, one stays.
+    """
+    members = shinglejoin.near_duplicates(docs).withColumn("row_hash", F.xxhash64("doc_id", "text_hash"))
+    group = ["group_hash", F.when(F.col("group_hash").isNull(), F.col("row_hash"))]
+    stay = members.groupBy(*group).agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_hash")).alias("first")).select("first.row_hash")
+    rows = packed(docs, *OWN).withColumn("row_hash", F.xxhash64(F.col("doc_id").cast("long"), F.xxhash64("text")))
+    return rows.join(stay, "row_hash", "left_semi").dropDuplicates(["row_hash"]).select(*unpacked(docs.columns, *OWN).values())
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 35 words that repeat; documents without one stay as they are, those with nothing left go."""
-    cut = passages.drop_repeated_passages(docs, window=35).filter("n_removed = 0 or n_removed < n_words")
-    text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text"))
-    n_chars = F.when(F.col("n_removed") > 0, F.length("kept_text").cast("long")).otherwise(F.col("n_chars"))
-    return cut.withColumns({"text": text, "n_chars": n_chars}).select(*docs.columns)
+    """Cut passages of 35 words that repeat; documents without one (null and empty texts too) stay as they are, those with nothing left go."""
+    cut = passages.drop_repeated_passages(packed(docs, *OWN), window=35).filter("n_removed = 0 or n_removed < n_words")
+    columns, changed = unpacked(docs.columns, *OWN), F.col("n_removed") > 0
+    columns["text"] = F.when(changed, F.col("kept_text")).otherwise(F.col("text")).alias("text")
+    if "n_chars" in columns:
+        columns["n_chars"] = F.when(changed, F.length("kept_text").cast("long")).otherwise(columns["n_chars"]).alias("n_chars")
+    return cut.select(*columns.values())
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item, exact or edited."""
-    found = leaks.find_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return found.filter(F.size("leaks") == 0).select(*docs.columns)
+    """Drop documents that hold a benchmark item, exact or edited; null and empty texts hold none."""
+    found = leaks.find_leaks(packed(docs, *OWN), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return found.filter(F.size("leaks") == 0).select(*unpacked(docs.columns, *OWN).values())
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add the SentencePiece ids of each text and their number."""
+    """Add ``token_ids``, the SentencePiece ids of each text (none for null and empty texts), and ``n_tokens``, their number.
+
+    Columns that had these names before are replaced.
+    """
     return pieces.encode_pieces(docs, pieces.default_model()).withColumn("n_tokens", F.size("token_ids"))
 
 
