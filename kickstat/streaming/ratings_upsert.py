@@ -9,6 +9,7 @@ replayed from the checkpoint writes its own folder again, and an older pull neve
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,15 +29,25 @@ def run_ratings_upsert(
     table_path: str,
     checkpoint_dir: str,
     files_per_batch: int = 1,
+    after_batch: Callable[[int], None] | None = None,
 ) -> DataFrame:
-    """Consume every file in ``landing_dir`` (as micro-batches) and return the current table."""
+    """Consume every file in ``landing_dir`` (as micro-batches) and return the current table.
+
+    ``after_batch`` is called with each batch's id once the table holds the batch, and again if the batch is replayed.
+    """
+
+    def take(batch: DataFrame, batch_id: int) -> None:
+        merge_batch(batch, table_path, batch_id)
+        if after_batch:
+            after_batch(batch_id)
+
     stream = (
         spark.readStream.schema(RATINGS_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(landing_dir)
     )
     query = (
-        stream.writeStream.foreachBatch(lambda df, batch_id: merge_batch(df, table_path, batch_id))
+        stream.writeStream.foreachBatch(take)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()

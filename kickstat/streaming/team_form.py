@@ -1,16 +1,15 @@
 """Team form kept current by the ratings stream.
 
-The ratings stream is upserted into the current ratings table (see
-``ratings_upsert``); the match table is rebuilt from that table and the
-conformed results, and the decayed form for one as-of date is computed from
-it.  Because the upsert is idempotent, a restart never double counts a pull,
-and only matches dated before the as-of date feed the form, so later pulls
-cannot change it.
+Each micro-batch of pulls is upserted into the current ratings table (see ``ratings_upsert``).  Before the batch counts as done, the
+match table is rebuilt from that table and the conformed results, and the decayed form for one as-of date is published under the batch's id.
+Readers get the newest published form at any time.  A replayed batch replaces what it wrote before, so a
+restart never counts a pull twice, and only matches dated before the as-of date feed the form.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kickstat.operators import history as H
 from kickstat.plans.features import DECAY, FORM_WINDOW, MIN_MATCHES, materialize
@@ -18,7 +17,7 @@ from kickstat.plans.match_table import build_match_table
 from kickstat.schema import FORM_EXCLUDED_MEASURES
 from kickstat.session import read_table
 from kickstat.sources.box_scores import conformed_results
-from kickstat.streaming.ratings_upsert import run_ratings_upsert
+from kickstat.streaming.ratings_upsert import read_current_table, run_ratings_upsert
 
 
 def form_as_of(matches: DataFrame, as_of: str, decay: float = DECAY) -> DataFrame:
@@ -29,10 +28,36 @@ def form_as_of(matches: DataFrame, as_of: str, decay: float = DECAY) -> DataFram
     return H.form_long(wide, measures)
 
 
+def publish_form(form: DataFrame, form_path: str, batch_id: int) -> None:
+    """Write the form as it is after one batch; a row of nulls marks the batch even if no team has form."""
+    mark = form.sparkSession.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in form.schema.fields])
+    form.unionByName(mark).write.mode("overwrite").parquet(f"{form_path}/batch={batch_id}")
+
+
+def current_form(spark: SparkSession, form_path: str) -> DataFrame:
+    """The form published by the newest batch: ``as_of``, ``team``, ``measure``, ``value``."""
+    published = spark.read.parquet(form_path)
+    newest = published.agg(F.max("batch")).first()[0]
+    return published.where((F.col("batch") == newest) & F.col("team").isNotNull()).drop("batch")
+
+
 def run_team_form_stream(
-    spark: SparkSession, data_dir: str, landing_dir: str, table_path: str, checkpoint_dir: str, as_of: str = "2021-03-01"
+    spark: SparkSession,
+    data_dir: str,
+    landing_dir: str,
+    table_path: str,
+    form_path: str,
+    checkpoint_dir: str,
+    as_of: str = "2021-03-01",
+    files_per_batch: int = 4,
 ) -> DataFrame:
-    current = run_ratings_upsert(spark, landing_dir, table_path, checkpoint_dir)
-    results = conformed_results(read_table(spark, data_dir, "box_scores"), read_table(spark, data_dir, "box_files"))
-    matches = materialize(build_match_table(current, results, read_table(spark, data_dir, "team_aliases")), "match_table")
-    return form_as_of(matches, as_of)
+    """Consume the landed pulls, publishing the form after each batch, and return the newest form."""
+    results = materialize(conformed_results(read_table(spark, data_dir, "box_scores"), read_table(spark, data_dir, "box_files")), "results")
+    aliases = read_table(spark, data_dir, "team_aliases")
+
+    def publish(batch_id: int) -> None:
+        matches = materialize(build_match_table(read_current_table(spark, table_path), results, aliases), "match_table")
+        publish_form(form_as_of(matches, as_of), form_path, batch_id)
+
+    run_ratings_upsert(spark, landing_dir, table_path, checkpoint_dir, files_per_batch, publish)
+    return current_form(spark, form_path)

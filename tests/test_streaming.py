@@ -61,3 +61,39 @@ def test_ratings_stream_restarts_from_checkpoint(spark, small_dir):
     want = load_current_ratings(spark, small_dir)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_form_is_current_after_each_batch_and_after_a_restart(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from kickstat.plans.match_table import build_match_table
+    from kickstat.session import read_table
+    from kickstat.sources.box_scores import conformed_results
+    from kickstat.sources.ratings import current_ratings
+    from kickstat.streaming.team_form import form_as_of, run_team_form_stream
+
+    as_of = "2019-12-22"
+    raw = read_table(spark, small_dir, "ratings")
+    results = conformed_results(read_table(spark, small_dir, "box_scores"), read_table(spark, small_dir, "box_files"))
+    landing, table, form, ckpt = (fresh_path(spark, n) for n in ("land", "table", "form", "ckpt"))
+    half = F.pmod(F.xxhash64("match_id", "pulled_at"), F.lit(2))
+
+    def values(rows):
+        return {(r.team, r.measure): r.value for r in rows.collect()}
+
+    def expected(pulls):
+        return values(form_as_of(build_match_table(current_ratings(pulls), results, read_table(spark, small_dir, "team_aliases")), as_of))
+
+    def same(got, want):
+        return got.keys() == want.keys() and all(
+            got[k] == want[k] or abs(got[k] - want[k]) < 1e-9 for k in want
+        )
+
+    raw.where(half == 0).coalesce(1).write.mode("append").parquet(landing)
+    first = values(run_team_form_stream(spark, small_dir, landing, table, form, ckpt, as_of))
+    assert same(first, expected(raw.where(half == 0)))
+    # A second run continues from the checkpoint and reads the new file only.
+    raw.where(half == 1).coalesce(1).write.mode("append").parquet(landing)
+    last = values(run_team_form_stream(spark, small_dir, landing, table, form, ckpt, as_of))
+    assert last and last != first and same(last, expected(raw))
+    assert sorted(r.batch for r in spark.read.parquet(form).select("batch").distinct().collect()) == [0, 1]
