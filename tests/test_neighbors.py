@@ -3,6 +3,7 @@ import math
 import random
 
 from kickstat.operators.neighbors import nearest_earlier
+from kickstat.session import work_dir
 
 
 def _data(seed=5, n_hist=400, n_fix=40):
@@ -72,3 +73,19 @@ def test_hot_cell_with_ties(spark):
     got = {(r.match_id, r.neighbor_id): r.rank for r in nearest_earlier(f, h, k=50).collect()}
     want = {key: rank for key, (rank, _d) in _brute(hist, fix, 50).items()}
     assert got == want
+
+
+def test_pairs_are_not_written(spark):
+    """The search writes the fixtures with their cells, not the pairs it finds."""
+    hist, fix = _data()
+    h = spark.createDataFrame(hist, "match_id long, date date, x double, y double")
+    f = spark.createDataFrame(fix, "match_id long, as_of date, x double, y double")
+    folder = spark._jvm.org.apache.hadoop.fs.Path(work_dir(spark))
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def written():
+        return {str(s.getPath()) for s in files.listStatus(folder)} if files.exists(folder) else set()
+
+    before = written()
+    assert nearest_earlier(f, h, k=15).count() > len(fix)
+    assert sum(spark.read.parquet(path).count() for path in written() - before) <= len(fix)
