@@ -22,7 +22,7 @@ from kickstat.streaming.ratings_upsert import read_current_table, run_ratings_up
 
 def form_as_of(matches: DataFrame, as_of: str, decay: float = DECAY) -> DataFrame:
     requests = H.fixture_requests(matches, as_of, as_of)
-    windows = H.team_windows(matches, FORM_WINDOW, MIN_MATCHES, requests=requests)
+    windows = H.match_windows(matches, FORM_WINDOW, MIN_MATCHES, requests=requests)
     measures = H.form_measures(matches, FORM_EXCLUDED_MEASURES)
     wide = H.pooled_team_form(matches, windows, requests.select("as_of", "team").distinct(), measures, decay)
     return H.form_long(wide, measures)

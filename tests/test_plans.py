@@ -41,3 +41,18 @@ def test_team_windows_are_partitioned(spark, small_dir):
     plain = re.sub(r"#\d+L?", "", plan)
     assert "hashpartitioning(league_id, team" in plain
     assert "SinglePartition" not in plain
+
+
+def test_windows_are_not_shuffled_row_by_row(spark, small_dir):
+    """What a window lists is spread out after the last shuffle, so a shuffle carries matches, not windows."""
+    m = features.saved_match_table(spark, small_dir)
+    teams = H.playing_teams(m)
+    listed = H.match_windows(m, 40, 8)
+    for df in (
+        H.team_windows(m, 40, 8),
+        H.pooled_team_form(m, listed, teams, ["xg1", "xg2"]),
+        H.own_team_form(m, listed, ["xg1", "xg2"]),
+        H.team_luck(m, listed, teams),
+    ):
+        above = _plan(df, run=False).split("Generate ")[0]
+        assert "Exchange" not in above and "Join" not in above
