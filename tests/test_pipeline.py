@@ -136,3 +136,15 @@ def test_matchday_export_round_trips(spark, small_dir):
             .schema(rows.schema).csv(out))
     assert back.count() == rows.count()
     assert rows.exceptAll(back).count() == 0 and back.exceptAll(rows).count() == 0
+
+
+def test_model_table_needs_only_its_own_columns(spark, small_dir):
+    """Columns outside the model table still decide which rows are complete."""
+    m = features.saved_match_table(spark, small_dir)
+    # Made up for the test: every third match lacks a value that the model table does not show.
+    m = m.withColumn("fouls1", F.when(F.col("match_id") % 3 > 0, F.col("fouls1"))).localCheckpoint()
+    days = {"start": "2019-01-01", "end": "2019-03-01", "n_matches": 12, "min_matches": 3, "k": 20}
+    slim = features.prepare_training_table(features.matchday_features(m, columns=features.MODEL_INPUTS, **days))
+    full = features.prepare_training_table(features.matchday_features(m, **days))
+    rounded = [F.round(c, 9).alias(c) if t == "double" else F.col(c) for c, t in full.dtypes]
+    assert sorted(map(str, slim.select(rounded).collect())) == sorted(map(str, full.select(rounded).collect()))
