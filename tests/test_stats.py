@@ -66,6 +66,17 @@ def test_kendall_and_spearman_match_brute_force(spark):
         assert rho[name] == pytest.approx(np.corrcoef(_avg_rank(arr), _avg_rank(y))[0, 1], abs=1e-12)
 
 
+def test_kendall_counts_pairs_across_chunks(spark):
+    df, x, z, y = _wide(spark, n=400)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "10")
+    try:
+        tau = {(r.feature, r.target): r.tau_b for r in S.kendall_tau_b(df.withColumn("w", -F.col("x")), ["x", "z"], ["y", "w"], chunk_rows=20).collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    wanted = {("z", "w"): -_kendall(z, x), ("x", "y"): _kendall(x, y), ("z", "y"): _kendall(z, y), ("x", "w"): -1.0}
+    assert tau == {k: pytest.approx(v, abs=1e-12) for k, v in wanted.items()}
+
+
 def test_constant_column_gives_null_correlations(spark):
     df, *_ = _wide(spark)
     df = df.withColumn("c", F.lit(2.0))
