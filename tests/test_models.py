@@ -39,3 +39,18 @@ def test_patience_stop_keeps_best_round():
     errors = [5, 4, 3, 3.5, 3.2, 3.1, 3.3, 3.4, 3.6, 3.7, 3.8, 3.9, 4.0, 2.9]
     assert patience_stop(errors, 10) == 3
     assert patience_stop([3, 2, 1], 10) == 3
+
+
+def test_both_targets_train_at_the_same_time(spark):
+    from threading import Barrier
+
+    from kickstat.session import side_by_side
+
+    # Each job waits until the other has started.
+    both = Barrier(2, timeout=30)
+
+    def job(n: int) -> int:
+        both.wait()
+        return spark.range(n).count()
+
+    assert side_by_side(spark, job, [3, 5]) == [3, 5]
