@@ -2,7 +2,7 @@ import datetime as dt
 import math
 import random
 
-from kickstat.operators.neighbors import nearest_earlier
+from kickstat.operators.neighbors import nearest_earlier, sent_history
 from kickstat.session import work_dir
 
 
@@ -89,3 +89,15 @@ def test_pairs_are_not_written(spark):
     before = written()
     assert nearest_earlier(f, h, k=15).count() > len(fix)
     assert sum(spark.read.parquet(path).count() for path in written() - before) <= len(fix)
+
+
+def test_history_goes_only_where_it_is_needed(spark):
+    """One fixture and one match in each of 16 x 16 cells: a match is sent to its own block and over an edge two cells away."""
+    day = dt.date(2020, 1, 10)
+    cells = [(i, day, 4, i % 16, i // 16, i % 16 >> 3, i // 16 >> 3) for i in range(256)]
+    hist = [(i, day - dt.timedelta(days=i // 256 * -20 + 1), i % 16 + 0.5, i // 16 % 16 + 0.5) for i in range(512)]
+    own = spark.createDataFrame(cells, "match_id long, as_of date, depth int, cx long, cy long, bx long, by long")
+    blocks = own.select("depth", "bx", "by").distinct().selectExpr("*", "1 as parts")
+    history = spark.createDataFrame(hist, "match_id long, date date, x double, y double")
+    sent = sent_history(history, own, blocks, {"x0": 0.0, "y0": 0.0, "span": 16.0}, 4).collect()
+    assert len(sent) == 20 * 20 and {r.match_id for r in sent} == set(range(256))
