@@ -7,6 +7,7 @@ import pytest
 
 from kickstat.operators import history as H
 from kickstat.plans import features, reports
+from kickstat.plans.match_table import load_match_table
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 
@@ -56,3 +57,25 @@ def test_windows_are_not_shuffled_row_by_row(spark, small_dir):
     ):
         above = _plan(df, run=False).split("Generate ")[0]
         assert "Exchange" not in above and "Join" not in above
+
+
+def test_match_table_shuffles_only_what_is_asked_for(spark, small_dir):
+    """Columns that nobody reads stay out of the plan, and repeated results rows need no shuffle of their own."""
+    narrow = load_match_table(spark, small_dir, features.HISTORY_COLUMNS)
+    plan = re.sub(r"#\d+L?", "", _plan(narrow, run=False))
+    assert "proj_score1" not in plan and "corners1:double" not in plan
+    assert "hashpartitioning(file_id" not in plan
+    whole = load_match_table(spark, small_dir).select(*features.HISTORY_COLUMNS)
+    assert sorted(map(str, narrow.collect())) == sorted(map(str, whole.collect()))
+
+
+def test_teams_are_described_once(spark, small_dir):
+    """Both sides of a fixture look up their team in one join, so the teams' rows are not written to be read twice."""
+    rows = features.matchday_features(features.saved_match_table(spark, small_dir), columns=features.MODEL_INPUTS)
+    assert {f.split("/")[-2].rsplit("-", 1)[0] for f in rows.inputFiles()} == {"match_table", "fixture_cells"}
+
+
+def test_own_form_shuffles_measures_once(spark, small_dir):
+    m = features.saved_match_table(spark, small_dir)
+    plan = _plan(H.own_team_form(m, H.match_windows(m, 40, 8), ["corners1", "corners2"]), run=False)
+    assert "Join" not in plan.split("Union")[0]
