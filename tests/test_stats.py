@@ -35,6 +35,17 @@ def test_exact_quantiles_match_linear_interpolation(spark):
             assert got[(name, p)] == pytest.approx(np.percentile(arr, p * 100), abs=1e-12)
 
 
+def test_quantiles_order_only_values_near_them(spark, monkeypatch):
+    values = np.random.default_rng(5).normal(size=20_000)
+    values[:6_000] = 0.25
+    long = spark.createDataFrame([("v", float(v)) for v in values], "column string, value double")
+    kept = []
+    monkeypatch.setattr(S, "cut_lineage", lambda df: kept.append((saved := df.localCheckpoint()).count()) or saved)
+    got = {r.p: r.q for r in S.exact_quantiles(long, [0.0, 0.25, 0.5, 0.999, 1.0]).collect()}
+    assert got == {p: pytest.approx(np.percentile(values, 100 * p), abs=1e-12) for p in (0.0, 0.25, 0.5, 0.999, 1.0)}
+    assert max(kept) == 5
+
+
 def _kendall(a, b):
     n = len(a)
     s = tx = ty = 0
