@@ -75,6 +75,28 @@ def test_teams_are_described_once(spark, small_dir):
     assert {f.split("/")[-2].rsplit("-", 1)[0] for f in rows.inputFiles()} == {"match_table", "fixture_cells"}
 
 
+def test_form_joins_nothing_by_match(spark, small_dir):
+    """A match's values go to its teams at once, so no table of all pooled matches is joined or broadcast."""
+    m = features.saved_match_table(spark, small_dir)
+    plan = re.sub(r"#\d+L?", "", _plan(H.pooled_team_form(m, H.match_windows(m, 40, 8), H.playing_teams(m), ["xg1", "xg2"], n_luck=10), run=False))
+    assert "hashpartitioning(match_id" not in plan and "Join [match_id]" not in plan
+
+
+def test_values_that_nobody_reads_are_left_out(spark, small_dir):
+    """A job that reads some columns of the model table gets the same rows of them, made from fewer values."""
+    some = ["match_id", "corners1_home", "avg_xg_diff", "H"]
+    table = features.model_table(spark, small_dir, some)
+    whole = features.model_table(spark, small_dir)
+    saved = features.saved_match_table(spark, small_dir, unread=features.UNMEASURED)
+    assert saved.where("prob1 != 0 or max_h != 0").isEmpty() and not saved.where("xg1 != 0").isEmpty()
+    assert "shots1_home" not in spark.read.parquet(*table.inputFiles()).columns
+
+    def rows(df):
+        return sorted([r[0], *[round(v, 9) for v in r[1:]]] for r in df.select(*some).collect())
+
+    assert rows(table) == rows(whole)
+
+
 def test_own_form_shuffles_measures_once(spark, small_dir):
     m = features.saved_match_table(spark, small_dir)
     plan = _plan(H.own_team_form(m, H.match_windows(m, 40, 8), ["corners1", "corners2"]), run=False)
