@@ -46,6 +46,16 @@ def test_quantiles_order_only_values_near_them(spark, monkeypatch):
     assert max(kept) == 5
 
 
+def test_skewness_orders_only_values_near_the_median(spark, monkeypatch):
+    values = np.random.default_rng(6).exponential(size=20_000)
+    long = spark.createDataFrame([("v", float(v)) for v in values], "column string, value double")
+    kept = []
+    monkeypatch.setattr(S, "cut_lineage", lambda df: kept.append((saved := df.localCheckpoint()).count()) or saved)
+    skew = S.median_skewness(long).first()["skew"]
+    assert skew == pytest.approx(3 * (values.mean() - np.median(values)) / values.std(ddof=1), abs=1e-9)
+    assert kept == [1]
+
+
 def _kendall(a, b):
     n = len(a)
     s = tx = ty = 0
